@@ -1,0 +1,3 @@
+"""DuckDB statements of what the queries return, used to cross-check them."""
+
+ORACLE_SQL: dict[str, str] = {}
