@@ -25,12 +25,15 @@ def _col(c: str | Column) -> Column:
 
 def strip_blanks(c: str | Column) -> Column:
     """Remove leading and trailing spaces and tabs, keeping case and inner text."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(_col(c), F.lit(" \t"))
+
+
+_BLANKS = " \t\n\r\f\u000b"
 
 
 def _squeeze(c: str | Column) -> Column:
     """Collapse whitespace runs to one space and trim the ends."""
-    return F.regexp_replace(F.regexp_replace(_col(c), r"\s+", " "), r"^ | $", "")
+    return F.btrim(F.regexp_replace(_col(c), r"\s+", " "), F.lit(" "))
 
 
 def clean_name(c: str | Column) -> Column:
@@ -50,7 +53,7 @@ def locale_number(c: str | Column) -> Column:
     1234.56 and '4.1' is 41. Anything that is then not a signed decimal number
     (including empty text and 'n/a') is NULL.
     """
-    text = F.translate(F.trim(F.regexp_replace(_col(c), r"^\s+|\s+$", "")), ",.", ".")
+    text = F.translate(F.btrim(_col(c), F.lit(_BLANKS)), ",.", ".")
     return F.when(text.rlike(_NUMBER), text.try_cast(AMOUNT_TYPE))
 
 

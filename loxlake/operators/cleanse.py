@@ -51,6 +51,18 @@ def require_columns(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFram
     return df.filter(ok), df.filter(~ok)
 
 
+def parse_then_filter(raw: DataFrame, columns: list[Column], required: list[str]) -> DataFrame:
+    """Project parsed columns once, then keep rows whose required values parsed.
+
+    A plain ``select(...).filter(...)`` lets the optimizer push the filter
+    below the projection, which re-evaluates every parsing expression the
+    filter mentions (regexes, timestamp parsing) a second time. Emitting the
+    parsed row through ``inline`` computes each expression exactly once.
+    """
+    parsed = raw.select(F.inline(F.array(F.struct(*columns))))
+    return parsed.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required]))
+
+
 def _production_columns(raw: DataFrame) -> list[Column]:
     ts = day_first_timestamp("date")
     return [F.to_date(ts).alias("date"), ts.alias("event_ts"),
@@ -90,7 +102,7 @@ _TYPED = {
 
 def clean_production(raw: DataFrame) -> DataFrame:
     """Typed plant readings; rows whose date does not parse are dropped."""
-    return raw.select(_production_columns(raw)).filter(F.col("date").isNotNull())
+    return parse_then_filter(raw, _production_columns(raw), REQUIRED["production"])
 
 
 def clean_plants(raw: DataFrame) -> DataFrame:
@@ -109,8 +121,7 @@ def clean_plants(raw: DataFrame) -> DataFrame:
 
 def clean_deliveries(raw: DataFrame) -> DataFrame:
     """Typed deliveries; rows without a date or refill tonnage are dropped."""
-    return (raw.select(_delivery_columns(raw))
-            .filter(F.col("date").isNotNull() & F.col("refill_tons").isNotNull()))
+    return parse_then_filter(raw, _delivery_columns(raw), REQUIRED["deliveries"])
 
 
 def clean_hospitals(raw: DataFrame) -> DataFrame:
@@ -126,8 +137,7 @@ def clean_hospitals(raw: DataFrame) -> DataFrame:
 
 def clean_consumption(raw: DataFrame) -> DataFrame:
     """Typed consumption readings; identical rows are separate readings and stay."""
-    return (raw.select(_consumption_columns(raw))
-            .filter(F.col("date").isNotNull() & F.col("consumption_tons").isNotNull()))
+    return parse_then_filter(raw, _consumption_columns(raw), REQUIRED["consumption"])
 
 
 def clean_trucks(raw: DataFrame) -> DataFrame:

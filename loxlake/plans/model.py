@@ -7,6 +7,7 @@ report built on it is one Catalyst plan from the raw scans to its result.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,11 @@ from loxlake.sources.telemetry import read_messages
 class SupplyModel:
     """Silver and Gold views over six raw feeds (plus calendar and messages)."""
 
-    def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame],
-                 calendar: DataFrame | None = None, messages_path: str | None = None):
+    def __init__(self, spark: SparkSession, feeds: Mapping[str, DataFrame],
+                 calendar_path: str | None = None, messages_path: str | None = None):
         self.spark = spark
         self.raw = feeds
-        self._calendar = calendar
+        self.calendar_path = calendar_path
         self.messages_path = messages_path
 
     @classmethod
@@ -33,7 +34,7 @@ class SupplyModel:
         use_job_settings(spark)
         folder = folder.rstrip("/")
         return cls(spark, read_feeds(spark, folder),
-                   calendar=read_calendar(spark, f"{folder}/maintenance_calendar.parquet"),
+                   calendar_path=f"{folder}/maintenance_calendar.parquet",
                    messages_path=f"{folder}/sensor_messages.parquet")
 
     # Silver
@@ -110,9 +111,9 @@ class SupplyModel:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        if self._calendar is None:
+        if self.calendar_path is None:
             raise ValueError("this model was built without a maintenance calendar")
-        return self._calendar
+        return read_calendar(self.spark, self.calendar_path)
 
     def messages(self, streaming: bool = False) -> DataFrame:
         if self.messages_path is None:

@@ -7,6 +7,7 @@ by position to a fixed all-string layout, so nothing is inferred.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,23 @@ from loxlake.schemas import FEEDS, MAINTENANCE_CALENDAR, string_schema
 def read_delimited(spark: SparkSession, path: str, columns: list[str],
                    sep: str = "\t", encoding: str = "ISO-8859-1") -> DataFrame:
     """Scan a delimited text export; the header is skipped, columns bound by position."""
-    return (spark.read.schema(string_schema(columns))
-            .option("header", "true").option("sep", sep).option("encoding", encoding)
-            .option("mode", "PERMISSIVE").option("enforceSchema", "true")
-            .csv(path))
+    return spread_scan(spark.read.schema(string_schema(columns))
+                       .option("header", "true").option("sep", sep).option("encoding", encoding)
+                       .option("mode", "PERMISSIVE").option("enforceSchema", "true")
+                       .csv(path))
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A feed stored as one unsplittable file would otherwise parse in a single
+    task. Large feeds arrive as many files and are left as they are, so this
+    never adds a shuffle where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_feed_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -29,30 +43,45 @@ def read_feed_table(spark: SparkSession, path: str, columns: list[str]) -> DataF
     df = spark.read.parquet(path)
     if len(df.columns) != len(columns):
         raise ValueError(f"{path}: expected {len(columns)} columns, found {len(df.columns)}")
-    return df.select([F.col(f"`{src}`").cast("string").alias(dst)
-                      for src, dst in zip(df.columns, columns)])
+    return spread_scan(df.select([F.col(f"`{src}`").cast("string").alias(dst)
+                                  for src, dst in zip(df.columns, columns)]))
 
 
-def read_feeds(spark: SparkSession, folder: str, fmt: str = "parquet",
-               names: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Read all six feeds from one folder, keyed by logical name.
+class FeedFolder(Mapping):
+    """The six feeds of one folder, keyed by logical name, each scanned on first use.
 
     ``fmt`` is ``parquet`` for stored copies (``<table>.parquet``) or
-    ``delimited`` for text exports; ``names`` maps a logical feed name to a
-    file name when the exports are named differently.
+    ``delimited`` for text exports (``<table>.csv``); ``names`` maps a logical
+    feed name to a file name when the exports are named differently.
     """
-    folder = folder.rstrip("/")
-    feeds = {}
-    for logical, (table, columns) in FEEDS.items():
-        if fmt == "parquet":
-            file_name = (names or {}).get(logical, f"{table}.parquet")
-            feeds[logical] = read_feed_table(spark, f"{folder}/{file_name}", columns)
-        elif fmt == "delimited":
-            file_name = (names or {}).get(logical, f"{table}.csv")
-            feeds[logical] = read_delimited(spark, f"{folder}/{file_name}", columns)
-        else:
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
+                 names: dict[str, str] | None = None):
+        if fmt not in ("parquet", "delimited"):
             raise ValueError(f"unknown feed format {fmt!r}")
-    return feeds
+        self.spark, self.folder, self.fmt, self.names = spark, folder.rstrip("/"), fmt, names or {}
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, logical: str) -> DataFrame:
+        if logical not in self._frames:
+            table, columns = FEEDS[logical]
+            suffix = "parquet" if self.fmt == "parquet" else "csv"
+            path = f"{self.folder}/{self.names.get(logical, f'{table}.{suffix}')}"
+            reader = read_feed_table if self.fmt == "parquet" else read_delimited
+            self._frames[logical] = reader(self.spark, path, columns)
+        return self._frames[logical]
+
+    def __iter__(self):
+        return iter(FEEDS)
+
+    def __len__(self) -> int:
+        return len(FEEDS)
+
+
+def read_feeds(spark: SparkSession, folder: str, fmt: str = "parquet",
+               names: dict[str, str] | None = None) -> FeedFolder:
+    """All six feeds of one folder, keyed by logical name (see ``FeedFolder``)."""
+    return FeedFolder(spark, folder, fmt, names)
 
 
 def stamp_lineage(df: DataFrame, source: str, batch_id: str,
