@@ -450,6 +450,187 @@ SELECT topic, partition_id, msg_offset, ingest_ts, msg_key, reason FROM (
                    THEN 'sensor_not_ok' END AS reason
   FROM sensor_messages) WHERE reason IS NOT NULL""")
 
+PRODUCTION_SUMMARY_SQL = _query("""
+SELECT plant, CAST(avg(production_tons) AS DOUBLE) AS avg_production_tons,
+       CAST(sum(production_tons) AS DOUBLE) AS total_production_tons,
+       CAST(max(CASE WHEN rn = 1 THEN stored_tons END) AS DOUBLE) AS latest_stored_tons,
+       avg(utilisation_pct) AS avg_utilisation
+FROM (SELECT *, row_number() OVER (PARTITION BY plant ORDER BY date DESC, stored_tons DESC NULLS LAST) AS rn
+      FROM fact_production WHERE date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31')
+GROUP BY plant""")
+PLANT_KPIS_SQL = _query("""
+SELECT plant, CAST(avg(production_tons) AS DOUBLE) AS avg_production_tons,
+       avg(utilisation_pct) AS avg_utilisation,
+       CAST(max(CASE WHEN rn = 1 THEN stored_tons END) AS DOUBLE) AS latest_stored_tons
+FROM (SELECT *, row_number() OVER (PARTITION BY plant ORDER BY date DESC, stored_tons DESC NULLS LAST) AS rn,
+             max(date) OVER (PARTITION BY plant) AS anchor FROM fact_production)
+WHERE date BETWEEN anchor - 30 AND anchor GROUP BY plant""")
+PLANT_HISTORY_SQL = _query("""
+SELECT date, plant, production_tons, stored_tons, delivered_tons FROM fact_production
+WHERE plant = (SELECT min(plant) FROM fact_production)""")
+STORAGE_BALANCE_SQL = _query("""
+SELECT plant, event_ts, CAST(production_tons AS DOUBLE) AS production_tons,
+       CAST(stored_tons AS DOUBLE) AS stored_tons, CAST(delivered_tons AS DOUBLE) AS delivered_tons,
+       CAST(expected AS DOUBLE) AS expected_stored, CAST(stored_tons - expected AS DOUBLE) AS residual
+FROM (SELECT *, lag(stored_tons) OVER (PARTITION BY plant ORDER BY event_ts NULLS FIRST,
+               production_tons NULLS FIRST, stored_tons NULLS FIRST, delivered_tons NULLS FIRST)
+               + production_tons - coalesce(delivered_tons, 0) AS expected
+      FROM silver_production WHERE plant IS NOT NULL)""")
+PLANT_DISPATCHES_SQL = _query("""
+SELECT plant, event_ts, date, CAST(delivered_tons AS DOUBLE) AS delivered_tons,
+       CAST(date_diff('day', lag(date) OVER (PARTITION BY plant ORDER BY event_ts, delivered_tons), date)
+            AS INTEGER) AS days_since_previous
+FROM silver_production WHERE plant IS NOT NULL AND delivered_tons IS NOT NULL""")
+PLANT_EFFICIENCY_SQL = _query("""
+SELECT c.year_month, c.plant,
+       CASE WHEN d.max_storage <> 0 THEN CAST(c.avg_stored AS DOUBLE) / CAST(d.max_storage AS DOUBLE) END
+         AS storage_utilisation,
+       CASE WHEN d.max_daily_prod <> 0 THEN CAST(c.avg_prod AS DOUBLE) / CAST(d.max_daily_prod AS DOUBLE) END
+         AS production_ratio,
+       CASE WHEN c.tons <> 0 THEN CAST(c.tons * (d.cost_energy + d.other_cost) + d.fixed_monthly_cost AS DOUBLE)
+            / CAST(c.tons AS DOUBLE) END AS cost_per_ton
+FROM monthly_cost c LEFT JOIN dim_plant d ON c.plant = d.plant""")
+LOWEST_FILL_HOSPITALS_SQL = RISK_WINDOW_SUMMARY_SQL + """
+ORDER BY latest_fill_pct NULLS LAST, hospital_name NULLS LAST, hospital_city NULLS LAST LIMIT 10"""
+HOSPITAL_HISTORY_SQL = _query("""
+, pick AS (SELECT hospital_name FROM latest_risk_snapshot WHERE hospital_name IS NOT NULL
+           ORDER BY CASE WHEN risk_level = 'CRITICAL' THEN 0 ELSE 1 END,
+                    CASE WHEN risk_level = 'CRITICAL' THEN fill_pct END NULLS LAST, hospital_name LIMIT 1),
+fills AS (SELECT date, fill_pct, risk_level FROM (
+            SELECT *, row_number() OVER (PARTITION BY date ORDER BY plant DESC NULLS LAST,
+                                         hospital_city DESC NULLS LAST) AS rn
+            FROM mart_dryout_risk WHERE hospital_name = (SELECT hospital_name FROM pick)) WHERE rn = 1),
+drops AS (SELECT date, CAST(sum(refill_tons) AS DOUBLE) AS refill_tons FROM silver_deliveries
+          WHERE hospital_name = (SELECT hospital_name FROM pick) GROUP BY date)
+SELECT (SELECT hospital_name FROM pick) AS hospital_name, coalesce(f.date, d.date) AS date,
+       f.fill_pct, f.risk_level, d.refill_tons
+FROM fills f FULL OUTER JOIN drops d ON f.date = d.date""")
+DUPLICATE_KEYS_SQL = _query("""
+SELECT table_name, key_value, count(*) AS occurrences FROM (
+  SELECT 'plants' AS table_name, coalesce(plant, '') AS key_value FROM silver_plants
+  UNION ALL SELECT 'hospitals', coalesce(hospital_city, '') || ' | ' || coalesce(hospital_name, '')
+  FROM silver_hospitals
+  UNION ALL SELECT 'trucks', coalesce(truck, '') FROM silver_trucks
+  UNION ALL SELECT 'production', coalesce(strftime(event_ts, '%Y-%m-%d %H:%M:%S'), '') || ' | '
+                   || coalesce(plant, '') FROM silver_production
+  UNION ALL SELECT 'deliveries', coalesce(strftime(event_ts, '%Y-%m-%d %H:%M:%S'), '') || ' | '
+                   || coalesce(truck, '') || ' | ' || coalesce(hospital_city, '') || ' | '
+                   || coalesce(hospital_name, '') FROM silver_deliveries)
+GROUP BY ALL HAVING count(*) > 1""")
+ORPHAN_ROWS_SQL = _query("""
+SELECT source, ref_column, value, count(*) AS rows FROM (
+  SELECT 'consumption' AS source, 'hospital_name' AS ref_column, hospital_name AS value FROM silver_consumption
+  WHERE hospital_name NOT IN (SELECT hospital_name FROM dim_hospital)
+  UNION ALL SELECT 'deliveries', 'hospital_name', hospital_name FROM silver_deliveries
+  WHERE hospital_name NOT IN (SELECT hospital_name FROM dim_hospital)
+  UNION ALL SELECT 'consumption', 'plant', plant FROM silver_consumption
+  WHERE plant NOT IN (SELECT plant FROM dim_plant)
+  UNION ALL SELECT 'production', 'plant', plant FROM silver_production
+  WHERE plant NOT IN (SELECT plant FROM dim_plant)
+  UNION ALL SELECT 'trucks', 'plant', plant FROM silver_trucks WHERE plant NOT IN (SELECT plant FROM dim_plant)
+  UNION ALL SELECT 'deliveries', 'truck', truck FROM silver_deliveries
+  WHERE truck NOT IN (SELECT truck FROM dim_truck))
+WHERE value IS NOT NULL GROUP BY ALL""")
+CAPACITY_SCENARIOS_SQL = _query("""
+SELECT scenario, factor, capacity_tons, future_mean AS future_demand,
+       CASE WHEN future_mean <> 0 THEN (capacity_tons * factor / future_mean - 1) * 100 END AS headroom_percent
+FROM (SELECT CAST(sum(m) AS DOUBLE) AS capacity_tons FROM (
+        SELECT avg(production_tons) AS m FROM fact_production GROUP BY plant)),
+     demand_growth,
+     (VALUES ('all plants', 1.0::DOUBLE), ('one plant down', 0.8::DOUBLE), ('two plants down', 0.6::DOUBLE))
+       s(scenario, factor)""")
+HOSPITAL_DEMAND_GROWTH_SQL = _query("""
+, series AS (SELECT hospital_name, date, CAST(sum(daily_consumption_tons) AS DOUBLE) AS demand_tons
+             FROM fact_consumption GROUP BY ALL),
+indexed AS (SELECT *, date_diff('day', min(date) OVER (PARTITION BY hospital_name), date) AS x,
+                   row_number() OVER (PARTITION BY hospital_name ORDER BY date DESC) AS rn FROM series),
+fits AS (SELECT hospital_name, regr_slope(demand_tons, x) AS slope, regr_intercept(demand_tons, x) AS intercept,
+                max(x) AS last_x, avg(CASE WHEN rn <= 30 THEN demand_tons END) AS cur
+         FROM indexed GROUP BY hospital_name),
+future AS (SELECT hospital_name, avg(intercept + slope * (last_x + h)) AS fut
+           FROM fits, range(519, 549) r(h) GROUP BY hospital_name)
+SELECT f.hospital_name, CASE WHEN slope IS NOT NULL THEN cur END AS current_mean,
+       CASE WHEN slope IS NOT NULL THEN u.fut END AS future_mean,
+       CASE WHEN slope IS NOT NULL AND cur <> 0 THEN (u.fut / cur - 1) * 100 END AS growth_percent
+FROM fits f JOIN future u ON f.hospital_name IS NOT DISTINCT FROM u.hospital_name""")
+INGEST_BRONZE_FEEDS_SQL = """
+SELECT 'production' AS table_name, count(*) AS row_count FROM production_feed
+UNION ALL SELECT 'plants', count(*) FROM plant_feed
+UNION ALL SELECT 'deliveries', count(*) FROM delivery_feed
+UNION ALL SELECT 'hospitals', count(*) FROM hospital_feed
+UNION ALL SELECT 'consumption', count(*) FROM consumption_feed
+UNION ALL SELECT 'trucks', count(*) FROM truck_feed"""
+_SILVER_COUNTS = """
+SELECT 'production' AS table_name, count(*) AS row_count FROM silver_production
+UNION ALL SELECT 'plants', count(*) FROM silver_plants
+UNION ALL SELECT 'deliveries', count(*) FROM silver_deliveries
+UNION ALL SELECT 'hospitals', count(*) FROM silver_hospitals
+UNION ALL SELECT 'consumption', count(*) FROM silver_consumption
+UNION ALL SELECT 'trucks', count(*) FROM silver_trucks"""
+_GOLD_COUNTS = """
+SELECT 'dim_date' AS table_name, count(*) AS row_count FROM dim_date
+UNION ALL SELECT 'dim_plant', count(*) FROM dim_plant
+UNION ALL SELECT 'dim_hospital', count(*) FROM dim_hospital
+UNION ALL SELECT 'dim_truck', count(*) FROM dim_truck
+UNION ALL SELECT 'fact_production', count(*) FROM fact_production
+UNION ALL SELECT 'fact_delivery', count(*) FROM fact_delivery
+UNION ALL SELECT 'fact_consumption', count(*) FROM fact_consumption
+UNION ALL SELECT 'mart_dryout_risk', count(*) FROM mart_dryout_risk
+UNION ALL SELECT 'mart_financial', count(*) FROM mart_financial"""
+BUILD_SILVER_LAYER_SQL = _query(_SILVER_COUNTS)
+BUILD_GOLD_LAYER_SQL = _query(_GOLD_COUNTS)
+REFRESH_LAKEHOUSE_SQL = _query(f"""
+SELECT 'bronze' AS layer, * FROM ({INGEST_BRONZE_FEEDS_SQL})
+UNION ALL SELECT 'silver', * FROM ({_SILVER_COUNTS})
+UNION ALL SELECT 'gold', * FROM ({_GOLD_COUNTS})""")
+_STREAM_MESSAGES = r"""
+, decoded AS (
+  SELECT topic, value, json_extract_string(value, '$.event_time') AS event_time,
+         json_extract_string(value, '$.plant') AS plant,
+         json_extract_string(value, '$.hospital_name') AS hospital_name,
+         json_extract_string(value, '$.hospital_city') AS hospital_city,
+         TRY_CAST(json_extract(value, '$.production_rate_tons_per_min') AS DOUBLE) AS production_rate,
+         TRY_CAST(json_extract(value, '$.consumption_tons_per_min') AS DOUBLE) AS consumption_rate,
+         TRY_CAST(json_extract(value, '$.sensor_ok') AS BOOLEAN) AS sensor_ok
+  FROM sensor_messages WHERE coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'),
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(event_time,
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
+                 THEN try_strptime(event_time, ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) END AS event_ts
+  FROM decoded)"""
+STREAM_PRODUCTION_TOTALS_SQL = _query(_STREAM_MESSAGES + """
+, counted AS (SELECT * FROM timed WHERE topic = 'oxygen.production.readings' AND sensor_ok
+              AND event_ts IS NOT NULL)
+SELECT time_bucket(INTERVAL 1 MINUTE, event_ts) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, event_ts) + INTERVAL 1 MINUTE AS window_end, plant,
+       sum(production_rate) AS production_tons_window, count(*) AS readings
+FROM counted GROUP BY 1, 2, 3
+HAVING time_bucket(INTERVAL 1 MINUTE, event_ts) + INTERVAL 1 MINUTE
+       <= (SELECT max(event_ts) FROM counted) - INTERVAL 2 MINUTE""")
+STREAM_CONSUMPTION_TOTALS_SQL = _query(_STREAM_MESSAGES + """
+, counted AS (SELECT * FROM timed WHERE topic = 'oxygen.consumption.readings' AND event_ts IS NOT NULL)
+SELECT time_bucket(INTERVAL 1 MINUTE, event_ts) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, event_ts) + INTERVAL 1 MINUTE AS window_end,
+       hospital_name, hospital_city, plant,
+       sum(consumption_rate) AS consumption_tons_window, count(*) AS readings
+FROM counted GROUP BY 1, 2, 3, 4, 5
+HAVING time_bucket(INTERVAL 1 MINUTE, event_ts) + INTERVAL 1 MINUTE
+       <= (SELECT max(event_ts) FROM counted) - INTERVAL 2 MINUTE""")
+
+DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join([
+    f"SELECT 'rejected_rows' AS check_name, CAST(coalesce(sum(rejected_rows), 0) AS BIGINT) AS findings "
+    f"FROM ({REJECTED_FEED_ROWS_SQL})",
+    f"SELECT 'duplicate_keys', count(*) FROM ({DUPLICATE_KEYS_SQL})",
+    f"SELECT 'orphan_rows', CAST(coalesce(sum(rows), 0) AS BIGINT) FROM ({ORPHAN_ROWS_SQL})",
+    f"SELECT 'missing_days', count(*) FROM ({MISSING_DAYS_SQL})",
+    f"SELECT 'consumption_outliers', count(*) FROM ({CONSUMPTION_OUTLIERS_SQL})",
+    f"SELECT 'capacity_violations', count(*) FROM ({CAPACITY_VIOLATIONS_SQL})",
+    f"SELECT 'invoice_mismatches', count(*) FROM ({INVOICE_AUDIT_SQL})",
+    f"SELECT 'tariff_mismatches', count(*) FROM ({TARIFF_AUDIT_SQL}) "
+    f"WHERE coalesce(variable_diff <> 0, false) OR coalesce(total_diff <> 0, false)",
+    f"SELECT 'telemetry_decode_errors', count(*) FROM ({TELEMETRY_DECODE_ERRORS_SQL})",
+])
+
 # Query name -> statement, for every report that has one.
 ORACLE_SQL = {
     name[:-4].lower(): value for name, value in dict(globals()).items()
