@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loxlake.operators.joins import broadcast_if_small, join_null_safe
 from loxlake.operators.quantiles import approx_median, exact_median
 
 # Documented key of each feed that has one, on cleaned values.
@@ -84,8 +85,8 @@ def missing_days(fact_consumption: DataFrame) -> DataFrame:
 
 
 def _outliers(consumption: DataFrame, medians: DataFrame, ratio: float) -> DataFrame:
-    m = medians.select(F.col("hospital_name").alias("_hn"), F.col("median").alias("_median"))
-    joined = consumption.join(m, consumption["hospital_name"].eqNullSafe(m["_hn"]), "inner")
+    m = broadcast_if_small(medians.select("hospital_name", F.col("median").alias("_median")))
+    joined = join_null_safe(consumption, m, ["hospital_name"])
     return (joined.filter(F.col("consumption_tons") < F.lit(ratio) * F.col("_median"))
             .select("date", "hospital_city", "hospital_name", "plant",
                     F.col("consumption_tons").cast("double").alias("consumption_tons"),

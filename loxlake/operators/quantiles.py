@@ -10,22 +10,20 @@ in one task does not scale. ``exact_median`` instead:
 3. checks per group that the middle ranks really fall inside the band (the
    sketch guarantees it; groups where it would not hold are recounted in
    full), and walks the cumulative counts of the band values only.
+
+The small per-group frames are cached and counted on the way, so the large
+input is scanned twice for the medians, never sorted per group.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_TAG_BELOW, _TAG_BAND, _TAG_ABOVE = -1, 0, 1
-
+from loxlake.operators.joins import broadcast_if_small, join_null_safe
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    out = left.join(r, cond, how)
-    return out.drop(*[f"_r_{k}" for k in keys])
+_TAG_BELOW, _TAG_BAND, _TAG_ABOVE = -1, 0, 1
 
 
 def group_value_sketch(df: DataFrame, keys: list[str], value: str, probabilities: list[float],
@@ -50,7 +48,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 100
                           F.floor((F.col("_n") + 1) / 2).alias("_k1"),
                           (F.floor(F.col("_n") / 2) + 1).alias("_k2"))
     v = F.col(value)
-    tagged = _null_safe_join(df.filter(v.isNotNull()).select(*keys, value), stats, keys)
+    tagged = join_null_safe(df.filter(v.isNotNull()).select(*keys, value), broadcast_if_small(stats), keys)
     tag = (F.when(v < F.col("_lo"), _TAG_BELOW).when(v > F.col("_hi"), _TAG_ABOVE)
            .otherwise(_TAG_BAND))
     counted = (tagged.groupBy(*keys, "_k1", "_k2", tag.alias("_tag"),
@@ -59,18 +57,21 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 100
     per_group = Window.partitionBy(*keys)
     below = F.sum(F.when(F.col("_tag") == _TAG_BELOW, F.col("_c")).otherwise(0)).over(per_group)
     band = F.sum(F.when(F.col("_tag") == _TAG_BAND, F.col("_c")).otherwise(0)).over(per_group)
-    checked = counted.withColumns({"_below": below, "_band": band})
+    checked = counted.withColumns({"_below": below, "_band": band}).persist(StorageLevel.MEMORY_AND_DISK)
     valid = (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.col("_band") >= F.col("_k2"))
-    in_band = checked.filter(valid & (F.col("_tag") == _TAG_BAND)) \
+    values = checked.filter(valid & (F.col("_tag") == _TAG_BAND)) \
         .select(*keys, "_k1", "_k2", "_below", "_v", "_c")
-    # Groups whose middle ranks fall outside the sketch band: count every value.
+    # Groups whose middle ranks fall outside the sketch band are recounted in
+    # full; the sketch's error bound makes this empty, so it is only planned
+    # when a count finds such a group.
     redo_keys = checked.filter(~valid).select(*keys, "_k1", "_k2").distinct()
-    redo = (_null_safe_join(df.filter(v.isNotNull()).select(*keys, value), redo_keys, keys)
-            .groupBy(*keys, "_k1", "_k2", F.col(value).alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_c"))
-            .withColumn("_below", F.lit(0).cast("bigint"))
-            .select(*keys, "_k1", "_k2", "_below", "_v", "_c"))
-    values = in_band.unionByName(redo)
+    if redo_keys.count() > 0:
+        redo = (join_null_safe(df.filter(v.isNotNull()).select(*keys, value), redo_keys, keys)
+                .groupBy(*keys, "_k1", "_k2", F.col(value).alias("_v"))
+                .agg(F.count(F.lit(1)).alias("_c"))
+                .withColumn("_below", F.lit(0).cast("bigint"))
+                .select(*keys, "_k1", "_k2", "_below", "_v", "_c"))
+        values = values.unionByName(redo)
     order = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     walked = values.withColumn("_cum", F.sum("_c").over(order))
     b, cum = F.col("_below"), F.col("_cum")
