@@ -51,58 +51,67 @@ def require_columns(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFram
     return df.filter(ok), df.filter(~ok)
 
 
-def parse_then_filter(raw: DataFrame, columns: list[Column], required: list[str]) -> DataFrame:
-    """Project parsed columns once, then keep rows whose required values parsed.
+def parse_then_filter(raw: DataFrame, required: dict[str, Column], checked: list[str],
+                      others: dict[str, Column], order: list[str]) -> DataFrame:
+    """Parse the required values once, keep rows where ``checked`` parsed, then the rest.
 
     A plain ``select(...).filter(...)`` lets the optimizer push the filter
-    below the projection, which re-evaluates every parsing expression the
-    filter mentions (regexes, timestamp parsing) a second time. Emitting the
-    parsed row through ``inline`` computes each expression exactly once.
+    below the projection, which evaluates the parsing expressions it mentions
+    (regexes, timestamp parsing) a second time. The required values are
+    therefore emitted once through ``inline``; all other columns stay plain
+    projections above the filter, so a report that does not need them never
+    parses them.
     """
-    parsed = raw.select(F.inline(F.array(F.struct(*columns))))
-    return parsed.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required]))
+    tagged = {name: f"_req_{name}" for name in required}
+    row = F.struct(*[expr.alias(tagged[name]) for name, expr in required.items()])
+    parsed = raw.select("*", F.inline(F.array(row)))
+    kept = parsed.filter(reduce(lambda a, b: a & b, [F.col(tagged[c]).isNotNull() for c in checked]))
+    return kept.select(*[F.col(tagged[c]).alias(c) if c in tagged else others[c].alias(c) for c in order])
 
 
-def _production_columns(raw: DataFrame) -> list[Column]:
+def _production_parts() -> tuple[dict[str, Column], dict[str, Column]]:
     ts = day_first_timestamp("date")
-    return [F.to_date(ts).alias("date"), ts.alias("event_ts"),
-            clean_name("plant").alias("plant"),
-            locale_number("production_tons").alias("production_tons"),
-            locale_number("stored_tons").alias("stored_tons"),
-            locale_number("delivered_tons").alias("delivered_tons")]
+    return ({"date": F.to_date(ts), "event_ts": ts},
+            {"plant": clean_name("plant"), "production_tons": locale_number("production_tons"),
+             "stored_tons": locale_number("stored_tons"), "delivered_tons": locale_number("delivered_tons")})
 
 
-def _delivery_columns(raw: DataFrame) -> list[Column]:
+def _delivery_parts() -> tuple[dict[str, Column], dict[str, Column]]:
     ts = day_first_timestamp("date")
-    return [F.to_date(ts).alias("date"), ts.alias("event_ts"),
-            strip_blanks("truck").alias("truck"),
-            clean_name("hospital_city").alias("hospital_city"),
-            clean_name("hospital_name").alias("hospital_name"),
-            locale_number("refill_tons").alias("refill_tons"),
-            locale_number("delivery_cost").alias("delivery_cost"),
-            locale_number("product_tot_price").alias("product_price"),
-            locale_number("total_bill").alias("total_bill"),
-            F.col("over_delivery")]
-
-
-def _consumption_columns(raw: DataFrame) -> list[Column]:
-    return [F.to_date(day_first_timestamp("date")).alias("date"),
-            clean_name("plant").alias("plant"),
-            clean_name("hospital_city").alias("hospital_city"),
-            clean_name("hospital_name").alias("hospital_name"),
-            locale_number("consumption_tons").alias("consumption_tons")]
-
-
-_TYPED = {
-    "production": _production_columns,
-    "deliveries": _delivery_columns,
-    "consumption": _consumption_columns,
+    return ({"date": F.to_date(ts), "event_ts": ts, "refill_tons": locale_number("refill_tons")},
+            {"truck": strip_blanks("truck"), "hospital_city": clean_name("hospital_city"),
+             "hospital_name": clean_name("hospital_name"),
+             "delivery_cost": locale_number("delivery_cost"),
+             "product_price": locale_number("product_tot_price"),
+             "total_bill": locale_number("total_bill"), "over_delivery": F.col("over_delivery")})
+
+
+def _consumption_parts() -> tuple[dict[str, Column], dict[str, Column]]:
+    return ({"date": F.to_date(day_first_timestamp("date")),
+             "consumption_tons": locale_number("consumption_tons")},
+            {"plant": clean_name("plant"), "hospital_city": clean_name("hospital_city"),
+             "hospital_name": clean_name("hospital_name")})
+
+
+# Column order of each timestamped Silver table.
+SILVER_ORDER = {
+    "production": ["date", "event_ts", "plant", "production_tons", "stored_tons", "delivered_tons"],
+    "deliveries": ["date", "event_ts", "truck", "hospital_city", "hospital_name", "refill_tons",
+                   "delivery_cost", "product_price", "total_bill", "over_delivery"],
+    "consumption": ["date", "plant", "hospital_city", "hospital_name", "consumption_tons"],
 }
+_PARTS = {"production": _production_parts, "deliveries": _delivery_parts,
+          "consumption": _consumption_parts}
+
+
+def _clean_timestamped(raw: DataFrame, feed: str) -> DataFrame:
+    required, others = _PARTS[feed]()
+    return parse_then_filter(raw, required, REQUIRED[feed], others, SILVER_ORDER[feed])
 
 
 def clean_production(raw: DataFrame) -> DataFrame:
     """Typed plant readings; rows whose date does not parse are dropped."""
-    return parse_then_filter(raw, _production_columns(raw), REQUIRED["production"])
+    return _clean_timestamped(raw, "production")
 
 
 def clean_plants(raw: DataFrame) -> DataFrame:
@@ -121,7 +130,7 @@ def clean_plants(raw: DataFrame) -> DataFrame:
 
 def clean_deliveries(raw: DataFrame) -> DataFrame:
     """Typed deliveries; rows without a date or refill tonnage are dropped."""
-    return parse_then_filter(raw, _delivery_columns(raw), REQUIRED["deliveries"])
+    return _clean_timestamped(raw, "deliveries")
 
 
 def clean_hospitals(raw: DataFrame) -> DataFrame:
@@ -137,7 +146,7 @@ def clean_hospitals(raw: DataFrame) -> DataFrame:
 
 def clean_consumption(raw: DataFrame) -> DataFrame:
     """Typed consumption readings; identical rows are separate readings and stay."""
-    return parse_then_filter(raw, _consumption_columns(raw), REQUIRED["consumption"])
+    return _clean_timestamped(raw, "consumption")
 
 
 def clean_trucks(raw: DataFrame) -> DataFrame:
@@ -178,7 +187,8 @@ def quarantine(raw: DataFrame, feed: str) -> DataFrame:
     The raw strings are kept unchanged next to ``missing_column`` so that a
     rejected export line can be traced and fixed at its source.
     """
-    typed = F.struct(*_TYPED[feed](raw))
+    required, others = _PARTS[feed]()
+    typed = F.struct(*[expr.alias(name) for name, expr in {**required, **others}.items()])
     tagged = raw.select("*", typed.alias("_typed"))
     return (tagged.select(*raw.columns, F.lit(feed).alias("feed"),
                           blame_column(feed).alias("missing_column"))

@@ -68,3 +68,18 @@ def test_orphans_count_rows(spark):
     master = spark.createDataFrame([("A",)], "hospital_name string")
     got = [tuple(r) for r in audit.orphan_rows(facts, "hospital_name", master, "hospital_name", "consumption").collect()]
     assert got == [("consumption", "hospital_name", "B", 2)]
+
+
+def test_distributed_numbering_matches_single_window(spark):
+    from loxlake.operators.star import keyed_dimension
+    rnd = random.Random(5)
+    # Made-up master rows for the test, with repeated and NULL keys.
+    rows = [(f"City {rnd.randrange(30):02d}", f"Hospital {rnd.randrange(400):04d}", Decimal(rnd.randrange(9)))
+            for _ in range(2000)] + [(None, "Hospital X", Decimal(1)), ("City X", None, Decimal(2))]
+    df = spark.createDataFrame(rows, "hospital_city string, hospital_name string, storage_capacity decimal(18,6)")
+    small = keyed_dimension(df, ["hospital_city", "hospital_name"], "hospital_key")
+    large = keyed_dimension(df.repartition(7), ["hospital_city", "hospital_name"], "hospital_key", single_task_rows=0)
+    a, b = sorted(tuple(r) for r in small.collect()), sorted(tuple(r) for r in large.collect())
+    assert a == b
+    assert [r[0] for r in a] == list(range(len(a)))
+    assert sorted(a, key=lambda r: (r[1], r[2])) == a
