@@ -41,6 +41,20 @@ def duplicate_keys_all(tables: dict[str, DataFrame]) -> DataFrame:
                   [duplicate_keys(tables[name], key, name) for name, key in FEED_KEYS.items()])
 
 
+def _reference_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows per combination of the reference columns: one map-side-reduced pass per source."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def _orphans_from_counts(counts: DataFrame, column: str, master: DataFrame, master_column: str,
+                         source: str) -> DataFrame:
+    values = (counts.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+              .agg(F.sum("_rows").cast("bigint").alias("rows")))
+    known = master.select(F.col(master_column).alias("value")).filter(F.col("value").isNotNull()).distinct()
+    return (values.join(known, "value", "left_anti")
+            .select(F.lit(source).alias("source"), F.lit(column).alias("ref_column"), "value", "rows"))
+
+
 def orphan_rows(df: DataFrame, column: str, master: DataFrame, master_column: str,
                 source: str) -> DataFrame:
     """Values of ``column`` missing from the master, with the rows carrying each.
@@ -48,24 +62,26 @@ def orphan_rows(df: DataFrame, column: str, master: DataFrame, master_column: st
     Rows are counted per value first, so the anti-join sees one row per
     distinct value instead of every reading.
     """
-    values = (df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
-              .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
-    known = master.select(F.col(master_column).alias("value")).filter(F.col("value").isNotNull())
-    return (values.join(known.distinct(), "value", "left_anti")
-            .select(F.lit(source).alias("source"), F.lit(column).alias("ref_column"), "value", "rows"))
+    return _orphans_from_counts(_reference_counts(df, [column]), column, master, master_column, source)
 
 
 def orphan_rows_all(consumption: DataFrame, deliveries: DataFrame, production: DataFrame,
                     trucks: DataFrame, hospitals_dim: DataFrame, plants_dim: DataFrame,
                     trucks_dim: DataFrame) -> DataFrame:
-    """Every reference from facts and trucks to a missing plant, hospital or truck."""
+    """Every reference from facts and trucks to a missing plant, hospital or truck.
+
+    Each source is reduced once to counts per combination of its reference
+    columns; every check on that source reads the same reduced rows.
+    """
+    cons = _reference_counts(consumption, ["hospital_name", "plant"])
+    dels = _reference_counts(deliveries, ["hospital_name", "truck"])
     checks = [
-        orphan_rows(consumption, "hospital_name", hospitals_dim, "hospital_name", "consumption"),
-        orphan_rows(deliveries, "hospital_name", hospitals_dim, "hospital_name", "deliveries"),
-        orphan_rows(consumption, "plant", plants_dim, "plant", "consumption"),
+        _orphans_from_counts(cons, "hospital_name", hospitals_dim, "hospital_name", "consumption"),
+        _orphans_from_counts(dels, "hospital_name", hospitals_dim, "hospital_name", "deliveries"),
+        _orphans_from_counts(cons, "plant", plants_dim, "plant", "consumption"),
         orphan_rows(production, "plant", plants_dim, "plant", "production"),
         orphan_rows(trucks, "plant", plants_dim, "plant", "trucks"),
-        orphan_rows(deliveries, "truck", trucks_dim, "truck", "deliveries"),
+        _orphans_from_counts(dels, "truck", trucks_dim, "truck", "deliveries"),
     ]
     return reduce(DataFrame.unionByName, checks)
 
