@@ -29,6 +29,13 @@ SILVER_PARTITIONS = {"production": ["plant"], "deliveries": ["hospital_city"],
 GOLD_PARTITIONS = {"fact_production": ["plant"], "fact_delivery": ["hospital_city"],
                    "fact_consumption": ["hospital_city"], "mart_dryout_risk": ["hospital_city"]}
 QUARANTINE = "_quarantine"
+# Raw column layout of each feed, by logical name.
+FEEDS_ORDER = {name: cols for name, (_, cols) in FEEDS.items()}
+
+
+def layer_path(root: str, layer: str, name: str) -> str:
+    """Folder of one table in a lakehouse written by ``refresh_lakehouse``."""
+    return f"{root.rstrip('/')}/{layer}/{name}"
 
 
 def _path(root: str, name: str) -> str:

@@ -119,3 +119,88 @@ class SupplyModel:
         if self.messages_path is None:
             raise ValueError("this model was built without a message table")
         return read_messages(self.spark, self.messages_path, streaming=streaming)
+
+
+class StoredModel(SupplyModel):
+    """The same views over a refreshed lakehouse: stored Silver and Gold tables.
+
+    Reports then scan typed, partitioned Parquet instead of re-parsing raw
+    text, and dimension keys are the stored ones. Each table is read with the
+    schema its operator produces, so partition values are never re-typed by
+    inference.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, calendar_path: str | None = None,
+                 messages_path: str | None = None):
+        from loxlake.plans.jobs import FEEDS_ORDER, layer_path
+        self.root = root.rstrip("/")
+        self._layer_path = layer_path
+        bronze = {name: spark.read.parquet(layer_path(self.root, "bronze", name)).select(*cols)
+                  for name, cols in FEEDS_ORDER.items()}
+        super().__init__(spark, bronze, calendar_path, messages_path)
+        self._shapes = SupplyModel(spark, _empty_feeds(spark))
+
+    def _stored(self, layer: str, name: str, like: DataFrame) -> DataFrame:
+        path = self._layer_path(self.root, layer, name)
+        return self.spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+    @cached_property
+    def production(self) -> DataFrame:
+        return self._stored("silver", "production", self._shapes.production)
+
+    @cached_property
+    def plants(self) -> DataFrame:
+        return self._stored("silver", "plants", self._shapes.plants)
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        return self._stored("silver", "deliveries", self._shapes.deliveries)
+
+    @cached_property
+    def hospitals(self) -> DataFrame:
+        return self._stored("silver", "hospitals", self._shapes.hospitals)
+
+    @cached_property
+    def consumption(self) -> DataFrame:
+        return self._stored("silver", "consumption", self._shapes.consumption)
+
+    @cached_property
+    def trucks(self) -> DataFrame:
+        return self._stored("silver", "trucks", self._shapes.trucks)
+
+    @cached_property
+    def dim_plant(self) -> DataFrame:
+        return self._stored("gold", "dim_plant", self._shapes.dim_plant)
+
+    @cached_property
+    def dim_hospital(self) -> DataFrame:
+        return self._stored("gold", "dim_hospital", self._shapes.dim_hospital)
+
+    @cached_property
+    def dim_truck(self) -> DataFrame:
+        return self._stored("gold", "dim_truck", self._shapes.dim_truck)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._stored("gold", "dim_date", self._shapes.dim_date)
+
+    @cached_property
+    def fact_production(self) -> DataFrame:
+        return self._stored("gold", "fact_production", self._shapes.fact_production)
+
+    @cached_property
+    def fact_delivery(self) -> DataFrame:
+        return self._stored("gold", "fact_delivery", self._shapes.fact_delivery)
+
+    @cached_property
+    def fact_consumption(self) -> DataFrame:
+        return self._stored("gold", "fact_consumption", self._shapes.fact_consumption)
+
+    @cached_property
+    def risk(self) -> DataFrame:
+        return self._stored("gold", "mart_dryout_risk", self._shapes.risk)
+
+
+def _empty_feeds(spark: SparkSession) -> dict[str, DataFrame]:
+    from loxlake.schemas import FEEDS, string_schema
+    return {name: spark.createDataFrame([], string_schema(cols)) for name, (_, cols) in FEEDS.items()}

@@ -2,13 +2,16 @@
 
 Every function takes ``(spark, folder)``: the folder holds the six raw feeds
 as ``<feed>.parquet`` plus ``maintenance_calendar.parquet`` and
-``sensor_messages.parquet``. Each builds the lazy Silver/Gold model and
+``sensor_messages.parquet``, or is a lakehouse written by the refresh job
+(``bronze/``, ``silver/``, ``gold/``), whose stored tables are then read. Each builds the lazy Silver/Gold model and
 returns the report as a lazy DataFrame, except the jobs, which write tables
 below ``spark.checkpoint.dir`` and return their load audit.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from loxlake.operators import (
     audit, cleanse, finance, forecast, maintenance, production, risk, star,
 )
 from loxlake.plans import jobs
-from loxlake.plans.model import SupplyModel
+from loxlake.plans.model import StoredModel, SupplyModel
 from loxlake.session import fresh_folder, use_job_settings
 from loxlake.sources.feeds import read_feeds
 from loxlake.sources.telemetry import read_messages
@@ -27,6 +30,12 @@ AS_OF_MAINTENANCE = "2026-06-05"
 
 
 def _model(spark: SparkSession, folder: str) -> SupplyModel:
+    """Model over raw feeds, or over stored tables when ``folder`` is a refreshed lakehouse."""
+    base = folder.rstrip("/")
+    if all(os.path.isdir(f"{base}/{layer}") for layer in ("bronze", "silver", "gold")):
+        use_job_settings(spark)
+        return StoredModel(spark, base, calendar_path=f"{base}/maintenance_calendar.parquet",
+                           messages_path=f"{base}/sensor_messages.parquet")
     return SupplyModel.from_folder(spark, folder)
 
 

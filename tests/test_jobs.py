@@ -32,3 +32,23 @@ def test_refresh_writes_every_table_and_reruns_identically(spark, scratch):
     assert again == first
     stored = spark.read.parquet(os.path.join(scratch, "gold", "mart_dryout_risk"))
     assert stored.select(*m.risk.columns).exceptAll(m.risk).count() == 0
+
+
+def test_reports_over_stored_lakehouse_match_reports_over_feeds(spark, scratch):
+    from loxlake.operators import finance, risk
+    from loxlake.plans.model import StoredModel
+    from tests.compare import normalise
+    folder = os.path.join(data_dir(), "odd")
+    jobs.refresh_lakehouse(spark, read_feeds(spark, folder), scratch)
+    live, stored = SupplyModel.from_folder(spark, folder), StoredModel(spark, scratch)
+
+    def same(a, b):
+        assert a.columns == b.columns
+        assert normalise([tuple(r) for r in a.collect()]) == normalise([tuple(r) for r in b.collect()])
+
+    same(risk.critical_alerts(live.snapshot), risk.critical_alerts(stored.snapshot))
+    same(risk.refill_triggers(live.ledger), risk.refill_triggers(stored.ledger))
+    same(finance.mart_financial(live.fact_production, live.fact_delivery, live.dim_plant, live.dim_truck),
+         finance.mart_financial(stored.fact_production, stored.fact_delivery, stored.dim_plant,
+                                stored.dim_truck))
+    same(live.consumption, stored.consumption)
