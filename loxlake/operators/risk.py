@@ -259,28 +259,38 @@ def risk_evolution(risk: DataFrame, k: int = 5) -> DataFrame:
             .orderBy("hospital_name", "date", F.col("plant").asc_nulls_first()))
 
 
-def default_history_hospital(snapshot: DataFrame) -> Column:
-    """Scalar subquery: the emptiest CRITICAL hospital, else the first by name."""
+def default_history_hospital(snapshot: DataFrame) -> DataFrame:
+    """One row: the emptiest CRITICAL hospital, else the first by name."""
     crit = F.col("risk_level") == "CRITICAL"
-    pick = (snapshot.filter(F.col("hospital_name").isNotNull())
+    return (snapshot.filter(F.col("hospital_name").isNotNull())
             .orderBy(F.when(crit, 0).otherwise(1), F.when(crit, F.col("fill_pct")).asc_nulls_last(),
                      F.col("hospital_name")).limit(1).select("hospital_name"))
-    return pick.scalar()
 
 
 def hospital_history(risk: DataFrame, deliveries: DataFrame, snapshot: DataFrame,
                      hospital: str | None = None) -> DataFrame:
-    """One hospital's daily fill with its deliveries, delivery-only days included."""
-    name = F.lit(hospital) if hospital is not None else default_history_hospital(snapshot)
-    fills = (risk.filter(F.col("hospital_name") == name).groupBy("date")
+    """One hospital's daily fill with its deliveries, delivery-only days included.
+
+    The chosen hospital is a one-row frame (a proven bound), broadcast into
+    semi-joins, so the mart is computed once in the same plan as the pick.
+    """
+    if hospital is not None:
+        pick = risk.sparkSession.createDataFrame([(hospital,)], "hospital_name string")
+    else:
+        pick = default_history_hospital(snapshot)
+    pick = F.broadcast(pick)
+    fills = (risk.join(pick, "hospital_name", "left_semi").groupBy("hospital_name", "date")
              .agg(_latest([F.col("plant"), F.col("hospital_city")], ["fill_pct", "risk_level"])
                   .alias("_l"))
-             .select("date", F.col("_l.fill_pct").alias("fill_pct"),
-                     F.col("_l.risk_level").alias("risk_level")))
-    drops = (deliveries.filter(F.col("hospital_name") == name).groupBy("date")
+             .select(F.col("hospital_name").alias("_fill_name"), F.col("date").alias("_fill_date"),
+                     F.col("_l.fill_pct").alias("fill_pct"), F.col("_l.risk_level").alias("risk_level")))
+    drops = (deliveries.join(pick, "hospital_name", "left_semi").groupBy("hospital_name", "date")
              .agg(F.sum("refill_tons").cast("double").alias("refill_tons")))
-    return (fills.join(drops, "date", "full_outer")
-            .select(name.alias("hospital_name"), "date", "fill_pct", "risk_level", "refill_tons")
+    joined = fills.join(drops, (fills["_fill_name"] == drops["hospital_name"])
+                        & (fills["_fill_date"] == drops["date"]), "full_outer")
+    return (joined.select(F.coalesce("_fill_name", "hospital_name").alias("hospital_name"),
+                          F.coalesce("_fill_date", "date").alias("date"),
+                          "fill_pct", "risk_level", "refill_tons")
             .orderBy("date"))
 
 
