@@ -137,3 +137,14 @@ def data_quality_summary(findings: dict[str, Column | DataFrame]) -> DataFrame:
         parts.append(frame.agg(count.cast("bigint").alias("findings"))
                      .select(F.lit(name).alias("check_name"), "findings"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def overloaded_deliveries(deliveries: DataFrame, trucks_dim: DataFrame) -> DataFrame:
+    """Deliveries whose refill exceeds the delivering truck's capacity."""
+    caps = trucks_dim.select("truck", "max_capacity_tons")
+    return (deliveries.join(caps, "truck", "inner")
+            .filter(F.col("refill_tons") > F.col("max_capacity_tons"))
+            .select("date", "event_ts", "truck", "hospital_city", "hospital_name",
+                    F.col("refill_tons").cast("double").alias("refill_tons"),
+                    F.col("max_capacity_tons").cast("double").alias("max_capacity_tons"),
+                    (F.col("refill_tons") - F.col("max_capacity_tons")).cast("double").alias("excess_tons")))

@@ -323,3 +323,29 @@ def refill_actions(snapshot: DataFrame) -> DataFrame:
         hours = F.when(lvl == name, F.lit(h).cast("int")).otherwise(hours)
     return snapshot.select("hospital_city", "hospital_name", "risk_level",
                            action.alias("action"), hours.alias("deadline_hours"))
+
+
+def refill_lead_times(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Days from each refill-trigger day to the hospital's next delivery.
+
+    An as-of lookup written as a window: trigger days and delivery days of a
+    hospital are unioned and ordered by date, and each trigger takes the
+    first delivery date at or after it (a delivery on the trigger day counts,
+    so triggers sort first within a day). Each hospital's partition holds at
+    most two rows per calendar day. A trigger with no later delivery gets
+    NULL lead time.
+    """
+    s, c, t = F.col("estimated_storage"), F.col("storage_capacity"), F.col("min_refill_pct")
+    triggers = (ledger.filter(F.col("hospital_name").isNotNull() & (s <= c * t))
+                .select("hospital_name", "date").distinct()
+                .select("hospital_name", "date", F.lit(True).alias("_trigger"),
+                        F.lit(None).cast("date").alias("_delivery")))
+    drops = (deliveries.filter(F.col("hospital_name").isNotNull()).select("hospital_name", "date").distinct()
+             .select("hospital_name", "date", F.lit(False).alias("_trigger"), F.col("date").alias("_delivery")))
+    ahead = (Window.partitionBy("hospital_name").orderBy(F.col("date"), F.col("_trigger").desc())
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    events = triggers.unionByName(drops)
+    nxt = F.first("_delivery", ignorenulls=True).over(ahead)
+    return (events.withColumn("next_delivery", nxt).filter(F.col("_trigger"))
+            .select("hospital_name", F.col("date").alias("trigger_date"), "next_delivery",
+                    F.datediff("next_delivery", "date").cast("int").alias("lead_days")))

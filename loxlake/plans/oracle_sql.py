@@ -631,6 +631,20 @@ DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join([
     f"SELECT 'telemetry_decode_errors', count(*) FROM ({TELEMETRY_DECODE_ERRORS_SQL})",
 ])
 
+OVERLOADED_DELIVERIES_SQL = _query("""
+SELECT s.date, s.event_ts, s.truck, s.hospital_city, s.hospital_name, CAST(s.refill_tons AS DOUBLE) AS refill_tons,
+       CAST(t.max_capacity_tons AS DOUBLE) AS max_capacity_tons,
+       CAST(s.refill_tons - t.max_capacity_tons AS DOUBLE) AS excess_tons
+FROM silver_deliveries s JOIN dim_truck t ON s.truck = t.truck WHERE s.refill_tons > t.max_capacity_tons""")
+REFILL_LEAD_TIMES_SQL = _query("""
+, triggers AS (SELECT DISTINCT hospital_name, date FROM ledger
+               WHERE hospital_name IS NOT NULL AND storage <= cap * pct),
+drops AS (SELECT DISTINCT hospital_name, date FROM silver_deliveries WHERE hospital_name IS NOT NULL)
+SELECT t.hospital_name, t.date AS trigger_date, min(d.date) AS next_delivery,
+       CAST(date_diff('day', t.date, min(d.date)) AS INTEGER) AS lead_days
+FROM triggers t LEFT JOIN drops d ON d.hospital_name = t.hospital_name AND d.date >= t.date
+GROUP BY t.hospital_name, t.date""")
+
 # Query name -> statement, for every report that has one.
 ORACLE_SQL = {
     name[:-4].lower(): value for name, value in dict(globals()).items()

@@ -157,6 +157,16 @@ def refill_triggers(spark, folder):
     return risk.refill_triggers(_model(spark, folder).ledger)
 
 
+def refill_lead_times(spark, folder):
+    m = _model(spark, folder)
+    return risk.refill_lead_times(m.ledger, m.deliveries)
+
+
+def overloaded_deliveries(spark, folder):
+    m = _model(spark, folder)
+    return audit.overloaded_deliveries(m.deliveries, m.dim_truck)
+
+
 def refill_actions(spark, folder):
     return risk.refill_actions(_model(spark, folder).snapshot)
 
