@@ -42,7 +42,7 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that write tables or stream checkpoints without an explicit location
-    put them here, because every executor and the driver can reach it.
+    put them here, because every executor and the Spark driver can reach it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
