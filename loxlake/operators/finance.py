@@ -65,6 +65,11 @@ def mart_financial(fact_production: DataFrame, fact_delivery: DataFrame, plants_
         pct.alias("margin_pct"))
 
 
+def with_month_start(financial: DataFrame) -> DataFrame:
+    """The financial mart with ``date`` = first day of its ``year_month``, for time axes."""
+    return financial.withColumn("date", F.to_date(F.concat(F.col("year_month"), F.lit("-01"))))
+
+
 def financial_totals(financial: DataFrame) -> DataFrame:
     """Network revenue, cost, margin and margin percent (0 when revenue is 0)."""
     sums = financial.agg(F.sum("total_revenue").alias("total_revenue"),
@@ -181,10 +186,10 @@ def delivery_margin(deliveries: DataFrame, trucks_dim: DataFrame, plants_dim: Da
 
 
 def delivery_margin_by_plant(deliveries: DataFrame, trucks_dim: DataFrame,
-                             plants_dim: DataFrame) -> DataFrame:
-    """Real delivery margin summed per home plant of the delivering trucks."""
+                             plants_dim: DataFrame, by: tuple[str, ...] = ("plant",)) -> DataFrame:
+    """Real delivery margin summed per home plant (or per truck, hospital, ... via ``by``)."""
     exact = _delivery_margin_exact(deliveries, trucks_dim, plants_dim)
-    return (exact.groupBy("plant")
+    return (exact.groupBy(*by)
             .agg(F.count(F.lit(1)).cast("bigint").alias("deliveries"),
                  F.sum("product_price").cast("double").alias("product_revenue"),
                  F.sum("production_cost").cast("double").alias("production_cost"),

@@ -33,19 +33,37 @@ def _ledger_order(key: tuple[str, ...]) -> Window:
         F.col("hospital_city").asc_nulls_first(), F.col("hospital_key").asc_nulls_first())
 
 
+def refill_only_days(fact_consumption: DataFrame, deliveries: DataFrame, hospitals_dim: DataFrame,
+                     key: tuple[str, ...] = ("hospital_name",)) -> DataFrame:
+    """Zero-consumption rows for days with a refill but no consumption reading."""
+    days = daily_refills(deliveries, key).select("date", *key)
+    missing = days.join(fact_consumption.select("date", *key).distinct(), ["date", *key], "left_anti")
+    master = hospitals_dim.select("hospital_key", *key, *[c for c in ("hospital_city", "hospital_name")
+                                                          if c not in key])
+    return (missing.join(master, list(key), "left")
+            .select(F.lit(None).cast("int").alias("date_key"), "hospital_key", "date",
+                    F.lit(None).cast("string").alias("plant"), "hospital_city", "hospital_name",
+                    F.lit(0).cast("decimal(28,6)").alias("daily_consumption_tons")))
+
+
 def daily_net_flow(fact_consumption: DataFrame, deliveries: DataFrame,
-                   hospitals_dim: DataFrame, key: tuple[str, ...] = ("hospital_name",)) -> DataFrame:
+                   hospitals_dim: DataFrame, key: tuple[str, ...] = ("hospital_name",),
+                   include_refill_only_days: bool = False) -> DataFrame:
     """Each consumption day with that day's refill, tank size and threshold.
 
     A day's refill is credited once, to the hospital's row with the lowest
-    plant (NULL first), then city; refills on days without consumption have
-    no row to land on and are lost, as in the daily ledger they feed.
+    plant (NULL first), then city. By default refills on days without
+    consumption have no row to land on and are lost; with
+    ``include_refill_only_days`` such days get a zero-consumption row.
 
     Both join inputs are hash-partitioned by the hospital key, which also
     satisfies the ledger window, so rows cross the network once between the
     daily aggregate and the running sum.
     """
     master = hospitals_dim.select("hospital_key", "storage_capacity", "min_refill_pct")
+    if include_refill_only_days:
+        fact_consumption = fact_consumption.unionByName(
+            refill_only_days(fact_consumption, deliveries, hospitals_dim, key))
     rows = fact_consumption.join(master, "hospital_key", "left").repartition(*key)
     refills = daily_refills(deliveries, key).repartition(*key)
     flow = rows.join(refills, ["date", *key], "left")
@@ -73,17 +91,24 @@ def running_inventory(net_flow: DataFrame, key: tuple[str, ...] = ("hospital_nam
     return net_flow.withColumn("estimated_storage", clamped)
 
 
-def tier(storage: Column, capacity: Column, threshold: Column,
-         unknown_level: str = "LOW") -> Column:
-    """Risk tier from exact decimal values; the first matching rule wins."""
+def tier(storage: Column, capacity: Column, threshold: Column, unknown_level: str = "LOW",
+         high_factor: float = 2, medium: float = 0.5) -> Column:
+    """Risk tier from exact decimal values; the first matching rule wins.
+
+    CRITICAL below the refill threshold, HIGH below ``high_factor`` times it,
+    MEDIUM below a ``medium`` fill ratio, else LOW.
+    """
+    hf = F.lit(str(high_factor)).cast("decimal(18,6)")
+    med = F.lit(str(medium)).cast("decimal(18,6)")
     return (F.when(capacity.isNull() | storage.isNull(), F.lit(unknown_level))
             .when(storage < capacity * threshold, F.lit("CRITICAL"))
-            .when(storage < F.lit(2) * capacity * threshold, F.lit("HIGH"))
-            .when(F.lit(2) * storage < capacity, F.lit("MEDIUM"))
+            .when(storage < hf * capacity * threshold, F.lit("HIGH"))
+            .when(storage < med * capacity, F.lit("MEDIUM"))
             .otherwise(F.lit("LOW")))
 
 
-def classify_risk(inventory: DataFrame, unknown_level: str = "LOW") -> DataFrame:
+def classify_risk(inventory: DataFrame, unknown_level: str = "LOW", high_factor: float = 2,
+                  medium: float = 0.5) -> DataFrame:
     """Fill ratio, risk score, tier and days to dry-out for each ledger row."""
     storage, cap = F.col("estimated_storage"), F.col("storage_capacity")
     fill = ratio(storage, cap)
@@ -94,22 +119,26 @@ def classify_risk(inventory: DataFrame, unknown_level: str = "LOW") -> DataFrame
     return inventory.withColumns({
         "fill_pct": fill,
         "risk_score": F.lit(1.0) - fill,
-        "risk_level": tier(storage, cap, F.col("min_refill_pct"), unknown_level),
+        "risk_level": tier(storage, cap, F.col("min_refill_pct"), unknown_level, high_factor, medium),
         "days_to_dryout": days,
     })
 
 
 def tank_ledger(fact_consumption: DataFrame, deliveries: DataFrame, hospitals_dim: DataFrame,
-                unknown_level: str = "LOW") -> DataFrame:
+                unknown_level: str = "LOW", include_refill_only_days: bool = False,
+                high_factor: float = 2, medium: float = 0.5) -> DataFrame:
     """The classified ledger with exact decimal levels (see ``mart_dryout_risk``)."""
-    flow = daily_net_flow(fact_consumption, deliveries, hospitals_dim)
-    return classify_risk(running_inventory(flow), unknown_level)
+    flow = daily_net_flow(fact_consumption, deliveries, hospitals_dim,
+                          include_refill_only_days=include_refill_only_days)
+    return classify_risk(running_inventory(flow), unknown_level, high_factor, medium)
 
 
 def mart_dryout_risk(fact_consumption: DataFrame, deliveries: DataFrame,
-                     hospitals_dim: DataFrame, unknown_level: str = "LOW") -> DataFrame:
+                     hospitals_dim: DataFrame, unknown_level: str = "LOW",
+                     include_refill_only_days: bool = False) -> DataFrame:
     """Daily tank ledger per hospital with fill ratio, risk tier and days to dry-out."""
-    return to_mart(tank_ledger(fact_consumption, deliveries, hospitals_dim, unknown_level))
+    return to_mart(tank_ledger(fact_consumption, deliveries, hospitals_dim, unknown_level,
+                               include_refill_only_days))
 
 
 def to_mart(ledger: DataFrame) -> DataFrame:

@@ -72,3 +72,26 @@ def test_unknown_hospital_has_no_level(spark):
     row = SupplyModel(spark, feeds).risk.collect()[0]
     assert row["estimated_storage"] is None and row["fill_pct"] is None
     assert row["risk_level"] == "LOW" and row["days_to_dryout"] is None
+
+
+def test_refill_only_days_are_opt_in(spark):
+    from loxlake.operators import risk
+    consumption = [("01/01/2024", "P", "Madrid", "H", "6"), ("03/01/2024", "P", "Madrid", "H", "1")]
+    deliveries = [("02/01/2024 08:00", "T", "Madrid", "H", "5", "1", "1", "2", None)]
+    m = SupplyModel(spark, raw_feeds(spark, hospitals=[("Madrid", "H", "10", "10%", "1")],
+                                     consumption=consumption, deliveries=deliveries))
+    kept = {r["date"].day: r["estimated_storage"] for r in m.risk.collect()}
+    assert kept == {1: 4.0, 3: 3.0}
+    full = risk.to_mart(risk.tank_ledger(m.fact_consumption, m.deliveries, m.dim_hospital,
+                                         include_refill_only_days=True))
+    got = {r["date"].day: (r["estimated_storage"], r["daily_refill_tons"]) for r in full.collect()}
+    assert got == {1: (4.0, 0.0), 2: (9.0, 5.0), 3: (8.0, 0.0)}
+
+
+def test_tier_parameters(spark):
+    from loxlake.operators import risk
+    m = SupplyModel(spark, raw_feeds(spark, hospitals=[("Madrid", "H", "10", "10%", "1")],
+                                     consumption=[("01/01/2024", "P", "Madrid", "H", "8,5")]))
+    assert m.risk.collect()[0]["risk_level"] == "HIGH"
+    strict = risk.tank_ledger(m.fact_consumption, m.deliveries, m.dim_hospital, high_factor=1)
+    assert strict.collect()[0]["risk_level"] == "MEDIUM"
