@@ -83,3 +83,35 @@ def test_distributed_numbering_matches_single_window(spark):
     assert a == b
     assert [r[0] for r in a] == list(range(len(a)))
     assert sorted(a, key=lambda r: (r[1], r[2])) == a
+
+
+def test_approx_outliers_within_allowed_bounds(spark):
+    import math
+    import os
+    from collections import Counter
+
+    from loxlake.plans import reports
+    from loxlake.plans.model import SupplyModel
+    from tests.conftest import data_dir
+    folder = os.path.join(data_dir(), "odd")
+    readings = [(r["hospital_name"], float(r["consumption_tons"]))
+                for r in SupplyModel.from_folder(spark, folder).consumption.collect()]
+    groups = {}
+    for name, v in readings:
+        groups.setdefault(name, []).append(v)
+    bounds = {}
+    for name, values in groups.items():
+        values.sort()
+        n = len(values)
+        middle = (n + 1) / 2
+        ranks = [r for r in range(1, n + 1) if abs(r - middle) <= 0.01 * n] or [math.floor(middle)]
+        bounds[name] = (values[min(ranks) - 1], values[max(ranks) - 1])
+    out = reports.consumption_outliers_approx(spark, folder).collect()
+    flagged = Counter((r["hospital_name"], r["consumption_tons"]) for r in out)
+    for r in out:
+        lo, hi = bounds[r["hospital_name"]]
+        assert lo <= r["hospital_median"] <= hi
+        assert r["consumption_tons"] < 0.2 * hi
+    must = Counter((k, v) for k, v in readings if v < 0.2 * bounds[k][0])
+    for key, count in must.items():
+        assert flagged[key] >= count
