@@ -408,7 +408,8 @@ def refresh_lakehouse(spark, folder):
 def _replay(spark, folder, totals, schema, name):
     out = fresh_folder(spark, name)
     use_job_settings(spark)
-    messages = read_messages(spark, f"{folder.rstrip('/')}/sensor_messages.parquet", streaming=True)
+    messages = read_messages(spark, f"{folder.rstrip('/')}/sensor_messages.parquet", streaming=True,
+                             spread=True)
     query = telemetry.write_windows(totals(messages), f"{out}/table", f"{out}/checkpoint",
                                     available_now=True)
     query.awaitTermination()
@@ -430,8 +431,8 @@ def run_telemetry_streams(spark, folder):
     out = fresh_folder(spark, "telemetry")
     use_job_settings(spark)
     path = f"{folder.rstrip('/')}/sensor_messages.parquet"
-    queries = telemetry.start_telemetry(read_messages(spark, path, streaming=True),
-                                        read_messages(spark, path, streaming=True),
+    queries = telemetry.start_telemetry(read_messages(spark, path, streaming=True, spread=True),
+                                        read_messages(spark, path, streaming=True, spread=True),
                                         out, available_now=True)
     for q in queries:
         q.awaitTermination()

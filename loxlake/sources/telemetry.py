@@ -40,15 +40,19 @@ def read_telemetry(spark: SparkSession, topic: str, bootstrap_servers: str,
 
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, spread: bool = False) -> DataFrame:
     """Read stored message envelopes from a Parquet file or folder.
 
     As a stream, every new file dropped into the folder becomes input; a
     single stored file is watched through its folder with a name filter.
+    ``spread`` round-robins each micro-batch over the cores before decoding,
+    for replays of a few large files (a broker topic is already split by its
+    partitions).
     """
     if not streaming:
-        return spark.read.parquet(path).select(
-            [F.col(f.name).cast(f.dataType) for f in MESSAGE_ENVELOPE.fields])
+        from loxlake.sources.feeds import spread_scan
+        return spread_scan(spark.read.parquet(path).select(
+            [F.col(f.name).cast(f.dataType) for f in MESSAGE_ENVELOPE.fields]))
     reader = spark.readStream.schema(MESSAGE_ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -57,4 +61,7 @@ def read_messages(spark: SparkSession, path: str, streaming: bool = False,
         folder, name = os.path.split(path)
         reader = reader.option("pathGlobFilter", name)
         path = folder
-    return reader.parquet(path).select(*_ENVELOPE)
+    stream = reader.parquet(path).select(*_ENVELOPE)
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
