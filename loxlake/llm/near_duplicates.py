@@ -30,6 +30,10 @@ from loxlake.llm.hashing import SHINGLE_WORDS, mix, shingle_set, word_hashes
 
 #: Counters that order shingles from rare to frequent; their number only affects speed.
 COUNTERS = 1 << 20
+#: Bits of the filter that keeps unneeded texts where they are; a fuller filter lets more of them pass.
+FILTER_BITS = 1 << 25
+#: Region keys keep 48 bits, as regions only propose pairs: a rare clash costs a comparison, not a result.
+KEY_BITS = 16
 #: Another round of pivots is due while more pairs than this many per region member are open.
 OPEN_PAIRS = 20
 
@@ -64,16 +68,40 @@ def _outline(texts: DataFrame, counts, percent: int, words: int) -> DataFrame:
                 n = len(shingles)
                 key = int((mix(shingles + np.uint64(n)).sum() if n else np.uint64(0)).astype(np.int64))
                 first = None
-                if n and key not in seen:
+                if n and key not in seen and not pd.isna(doc):
                     seen.add(key)
                     order = np.lexsort((shingles, frequency[_slots(shingles)]))
-                    first = shingles[order[:n - -(-percent * n // 100) + 1]].astype(np.int64)
+                    first = (shingles[order[:n - -(-percent * n // 100) + 1]] >> np.uint64(KEY_BITS)).astype(np.int64)
                 rows.append((doc, n, key, first))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "first"])
 
     return texts.mapInPandas(outline, "doc_id long, n_shingles long, set_key long, first array<long>")
 
 
+def _sources(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the wanted nodes; a filter over their ids spares the others the shuffle."""
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = np.zeros(FILTER_BITS, dtype=bool)
+        for batch in batches:
+            bits[place(batch["node"])] = True
+        yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
+
+    def place(ids: pd.Series) -> np.ndarray:
+        return (mix(ids.to_numpy(dtype=np.int64).astype(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+    marked = wanted.coalesce(8).mapInPandas(mark, "bits binary").rdd.treeAggregate(
+        np.zeros(FILTER_BITS // 8, dtype=np.uint8), lambda total, row: total | np.frombuffer(row.bits, dtype=np.uint8), np.bitwise_or)
+    shared = texts.sparkSession.sparkContext.broadcast(marked)
+
+    @F.pandas_udf("boolean")
+    def may_be_wanted(ids: pd.Series) -> pd.Series:
+        at = place(ids)
+        return pd.Series((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1)
+
+    some = texts.where("doc_id is not null").where(may_be_wanted("doc_id")).withColumnRenamed("doc_id", "node")
+    return some.join(wanted, "node").groupBy("node").agg(F.max("text").alias("text"))
+
+
 def _within(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs (a, b) whose texts reach the threshold, by their whole shingle sets."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,21 +155,17 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
 
     # reach: the largest partner with which the shingles from this place on can still suffice
     place = outline.where("first is not null").select(
-        "set_key", F.col("n_shingles").cast("int").alias("n"), F.posexplode("first").alias("place", "shingle"))
+        "doc_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("first").alias("place", "shingle"))
     reach = F.floor(((100 + percent) * (F.col("n") - F.col("place")) - percent * F.col("n")) / percent).cast("int")
-    place = place.select("shingle", "set_key", "n", reach.alias("reach"))
+    place = place.select("shingle", "doc_id", "n", reach.alias("reach"))
     small = F.col("reach") >= F.col("n")
     regions = (place.groupBy("shingle")
-               .agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"),
-                    F.min(F.when(small, F.col("n"))).alias("least"))
+               .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min(F.when(small, F.col("n"))).alias("least"))
                .where("low <> high and least is not null").select("shingle", "least"))
-    members = (place.join(regions, "shingle").where("reach >= least")
-               .join(nodes.select("set_key", "node", F.col("n_shingles").cast("int").alias("n")), ["set_key", "n"])
+    same = outline.where("first is not null").join(nodes, ["set_key", "n_shingles"]).select("doc_id", "node").distinct()
+    members = (place.join(regions, "shingle").where("reach >= least").join(same, "doc_id")
                .select("shingle", "node", "n", "reach", F.col("node").alias("component")).distinct().checkpoint())
-
-    wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    sources = (texts.join(wanted, "doc_id").groupBy(F.col("doc_id").alias("node"))
-               .agg(F.max("text").alias("text")).checkpoint())
+    sources = _sources(texts, members.select("node").distinct()).checkpoint()
     links = spark.createDataFrame([], "a long, b long")
     linked, turn = 0, 0
     while True:
