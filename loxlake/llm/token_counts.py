@@ -31,13 +31,14 @@ class UnigramCounter:
     """Token counts of the best split; ``scores`` must hold every single byte."""
 
     def __init__(self, scores: dict[bytes, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores))
+        #: Also holds every ending of a vocabulary entry, without a score where it isn't one itself.
+        self.endings: dict[bytes, float | None] = {token[cut:]: None for token in scores for cut in range(1, len(token))}
+        self.endings.update(scores)
         self.known: dict[str, int] = {}
 
     def terminal_counts(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, int]]:
         """Each distinct word with the number of tokens of its best split; of equal ones that with the longest last token."""
-        scores, longest = self.scores.get, self.longest
+        endings = self.endings
         forward, tokens = [0.0], [0]  # of each prefix of the word: best score, and tokens of that split
         last = b""
         for word in sorted(words):
@@ -49,9 +50,12 @@ class UnigramCounter:
             del forward[shared + 1:], tokens[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 best, cut = -math.inf, 0
-                for start in range(end - longest if end > longest else 0, end):
-                    score = scores(word[start:end])
-                    if score is not None and score + forward[start] > best:
+                for start in range(end - 1, -1, -1):
+                    part = word[start:end]
+                    if part not in endings:
+                        break  # no longer part can be an entry either
+                    score = endings[part]
+                    if score is not None and score + forward[start] >= best:
                         best, cut = score + forward[start], start
                 forward.append(best)
                 tokens.append(tokens[cut] + 1)
