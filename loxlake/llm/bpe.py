@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loxlake.llm.pretokens import PretokenEncoder, read_ranks
+from loxlake.llm.tables import text_rows
 
 
 class RankQueue:
@@ -148,7 +149,7 @@ def encode_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": list(codec.value.encode(batch["text"]))})
 
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(documents, doc_id=id_col, text=text_col)
     return rows.mapInPandas(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loxlake.llm.hashing import mix, word_hashes
+from loxlake.llm.tables import text_rows, use_small_batches
 
 #: Shares of documents between which a term's frequency must lie.
 BAND = (5e-4, 2e-2)
@@ -47,7 +48,7 @@ def build_lexicon(documents: DataFrame, text_col: str = "text", band: tuple[floa
 
     total = documents.count()
     low, high = (share * total for share in band)
-    counts = (documents.select(F.col(text_col).alias("text")).mapInPandas(count, "term long, documents int")
+    counts = (text_rows(documents, text=text_col).mapInPandas(count, "term long, documents int")
               .groupBy("term").agg(F.sum("documents").alias("documents")))
     chosen = counts.where(F.col("documents").between(low, high)).select("term").toPandas()["term"]
     return np.sort(chosen.to_numpy(dtype=np.int64).astype(np.uint64))
@@ -62,10 +63,14 @@ def fingerprint(words: np.ndarray, lexicon: np.ndarray) -> str:
     whole = mix(np.bitwise_xor.reduce(mix(terms), keepdims=True) + np.uint64(len(terms)))
     drawn = mix(terms[:, None] + _SEEDS[None, :])
     out = [whole.tobytes() if len(terms) else bytes(8)]
+    subset, value = np.arange(drawn.size) % SUBSETS, drawn.ravel()
     for density in range(1, DENSITIES + 1):
-        held = drawn & np.uint64(4**density - 1) == 0
-        value = mix(np.bitwise_xor.reduce(np.where(held, drawn, np.uint64(0)), axis=0)) % np.uint64(255) + np.uint64(1)
-        out.append(np.where(held.any(axis=0), value, np.uint64(0)).astype(np.uint8).tobytes())
+        held = value & np.uint64(4**density - 1) == 0  # sparser subsets are parts of denser ones
+        subset, value = subset[held], value[held]
+        total, used = np.zeros(SUBSETS, dtype=np.uint64), np.zeros(SUBSETS, dtype=bool)
+        np.bitwise_xor.at(total, subset, value)
+        used[subset] = True
+        out.append(np.where(used, mix(total) % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8).tobytes())
     return b"".join(out).hex()
 
 
@@ -90,6 +95,7 @@ def add_fingerprints(documents: DataFrame, lexicon: np.ndarray, columns: dict[st
     Equal texts have equal fingerprints, and so have texts that differ in the case of A-Z or in white
     space only. Null texts and those without words share the fingerprint of zeros.
     """
+    use_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.pandas_udf("string")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loxlake.llm.markup import Page, read_page
 from loxlake.llm.url_filter import host_and_path
+from loxlake.llm.tables import text_rows
 from loxlake.session import fresh_folder
 
 #: Pages of a host from which a template is deduced, and the share of them that its tokens span.
@@ -70,8 +71,7 @@ def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "ht
                 yield result()
         yield result()
 
-    host, _ = host_and_path(F.col(url_col))
-    rows = pages.select(host.alias("host"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).where("host <> ''")
+    rows = text_rows(pages, url=url_col, html=html_col).withColumn("host", host_and_path(F.col("url"))[0]).where("host <> ''")
     tokens = (rows.mapInPandas(count, "host string, path string, text long, pages long, chars long, vector long")
               .groupBy("host", "path", "text")
               .agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"),
@@ -129,7 +129,5 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         return pd.Series([main_text(x, y, frozenset(() if z is None else z)) for x, y, z in zip(page, slot, fixed, strict=True)],
                          dtype=object)
 
-    host, _ = host_and_path(F.col(url_col))
-    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-                        host.alias("host"))
+    rows = text_rows(pages, page_id=id_col, url=url_col, html=html_col).withColumn("host", host_and_path(F.col("url"))[0])
     return rows.join(templates, "host", "left").select("page_id", "url", text("html", "slot", "fixed").alias("text"))

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from loxlake.llm.graph import connected_components
 from loxlake.llm.hashing import SHINGLE_WORDS, mix, shingle_set, word_hashes
+from loxlake.llm.tables import text_rows
 
 #: Counters that order shingles from rare to frequent; their number only affects speed.
 COUNTERS = 1 << 20
-#: Bits of the filter that keeps unneeded texts where they are; a fuller filter lets more of them pass.
+#: Bits of the filter that keeps unneeded rows where they are; a fuller filter lets more of them pass.
 FILTER_BITS = 1 << 25
 #: Region keys keep 48 bits, as regions only propose pairs: a rare clash costs a comparison, not a result.
 KEY_BITS = 16
@@ -42,6 +43,11 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
+def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sum of two counter tables; a full counter stays full."""
+    return np.minimum(a.astype(np.uint64) + b, 2**32 - 1).astype(np.uint32)
+
+
 def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
     """How many shingles of all documents fall into each counter."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,8 +58,7 @@ def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
         yield pd.DataFrame({"counts": [total.astype(np.uint32).tobytes()]})
 
     parts = texts.select("text").mapInPandas(count, "counts binary").rdd
-    return parts.treeAggregate(np.zeros(COUNTERS, dtype=np.int64),
-                               lambda total, row: total + np.frombuffer(row.counts, dtype=np.uint32), np.add)
+    return parts.treeAggregate(np.zeros(COUNTERS, dtype=np.uint32), lambda total, row: _add(total, np.frombuffer(row.counts, dtype=np.uint32)), _add)
 
 
 def _outline(texts: DataFrame, counts, percent: int, words: int) -> DataFrame:
@@ -78,28 +83,30 @@ def _outline(texts: DataFrame, counts, percent: int, words: int) -> DataFrame:
     return texts.mapInPandas(outline, "doc_id long, n_shingles long, set_key long, first array<long>")
 
 
-def _sources(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts of the wanted nodes; a filter over their ids spares the others the shuffle."""
+def _maybe_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose integer ``column`` may be among the values of ``wanted``; a join must follow.
+
+    A bitmap of fixed size spares most other rows the shuffle of that join.
+    """
+    def places(values: pd.Series) -> np.ndarray:
+        return (mix(values.to_numpy(dtype=np.int64).astype(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
+
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.zeros(FILTER_BITS, dtype=bool)
         for batch in batches:
-            bits[place(batch["node"])] = True
+            bits[places(batch[column])] = True
         yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
 
-    def place(ids: pd.Series) -> np.ndarray:
-        return (mix(ids.to_numpy(dtype=np.int64).astype(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-    marked = wanted.coalesce(8).mapInPandas(mark, "bits binary").rdd.treeAggregate(
+    bitmap = wanted.select(column).mapInPandas(mark, "bits binary").rdd.treeAggregate(
         np.zeros(FILTER_BITS // 8, dtype=np.uint8), lambda total, row: total | np.frombuffer(row.bits, dtype=np.uint8), np.bitwise_or)
-    shared = texts.sparkSession.sparkContext.broadcast(marked)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
 
     @F.pandas_udf("boolean")
-    def may_be_wanted(ids: pd.Series) -> pd.Series:
-        at = place(ids)
+    def marked(values: pd.Series) -> pd.Series:
+        at = places(values)
         return pd.Series((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1)
 
-    some = texts.where("doc_id is not null").where(may_be_wanted("doc_id")).withColumnRenamed("doc_id", "node")
-    return some.join(wanted, "node").groupBy("node").agg(F.max("text").alias("text"))
+    return rows.where(marked(column))
 
 
 def _within(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
@@ -144,28 +151,33 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     ``component_id``, the smallest id reachable over links, the document's own included.
     A text shorter than a shingle has its word sequence as its one member. Null and empty texts
     and those of white space have no shingles and link with nothing. A null id gets the id of its
-    group, which is null if no other member has one. Other columns are ignored.
+    group, which is null if no other member has one. Ids are unique; a repeated id must repeat its text.
+    Other columns are ignored.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    counts = spark.sparkContext.broadcast(_shingle_counts(texts, words).clip(max=2**32 - 1).astype(np.uint32))
+    texts = text_rows(documents, doc_id=id_col, text=text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
+    counts = spark.sparkContext.broadcast(_shingle_counts(texts, words))
     outline = _outline(texts, counts, percent, words).checkpoint()
     nodes = (outline.where("n_shingles > 0").groupBy("set_key", "n_shingles")
              .agg(F.min("doc_id").alias("node")).where("node is not null"))
 
+    first = outline.where("first is not null")
+    regions = (first.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("members"))
+               .where("members > 1").select("shingle").checkpoint())
     # reach: the largest partner with which the shingles from this place on can still suffice
-    place = outline.where("first is not null").select(
-        "doc_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("first").alias("place", "shingle"))
+    place = first.select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("first").alias("place", "shingle"))
     reach = F.floor(((100 + percent) * (F.col("n") - F.col("place")) - percent * F.col("n")) / percent).cast("int")
-    place = place.select("shingle", "doc_id", "n", reach.alias("reach"))
+    place = _maybe_in(place.select("shingle", "doc_id", "n", reach.alias("reach")), "shingle", regions)
     small = F.col("reach") >= F.col("n")
-    regions = (place.groupBy("shingle")
-               .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min(F.when(small, F.col("n"))).alias("least"))
-               .where("low <> high and least is not null").select("shingle", "least"))
-    same = outline.where("first is not null").join(nodes, ["set_key", "n_shingles"]).select("doc_id", "node").distinct()
-    members = (place.join(regions, "shingle").where("reach >= least").join(same, "doc_id")
-               .select("shingle", "node", "n", "reach", F.col("node").alias("component")).distinct().checkpoint())
-    sources = _sources(texts, members.select("node").distinct()).checkpoint()
+    same = first.join(nodes, ["set_key", "n_shingles"]).select("doc_id", "node").distinct()
+    members = (place.join(regions, "shingle").join(same, "doc_id")
+               .select("shingle", "node", "n", "reach", F.col("node").alias("component")).distinct())
+    least = members.groupBy("shingle").agg(F.min(F.when(small, F.col("n"))).alias("least"), F.min("node").alias("low"),
+                                           F.max("node").alias("high")).where("low <> high")
+    members = members.join(least, "shingle").where("reach >= least").drop("least", "low", "high").checkpoint()
+    wanted = members.select(F.col("node").alias("doc_id")).distinct().checkpoint()
+    sources = (_maybe_in(texts.where("doc_id is not null"), "doc_id", wanted).join(wanted, "doc_id")
+               .groupBy(F.col("doc_id").alias("node")).agg(F.max("text").alias("text")).checkpoint())
     links = spark.createDataFrame([], "a long, b long")
     linked, turn = 0, 0
     while True:

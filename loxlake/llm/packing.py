@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loxlake.llm.pretokens import PretokenEncoder
+from loxlake.llm.tables import text_rows
 
 END_OF_DOCUMENT = 1
 
@@ -73,7 +74,7 @@ def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                          for start, length in binary_pieces(tokens, longest)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
 
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(documents, doc_id=id_col, text=text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
     packed = rows.mapInPandas(pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long")
     return packed.withColumn("sequence_id", F.monotonically_increasing_id())

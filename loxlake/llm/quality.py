@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loxlake.llm.hashing import mix, word_hashes
+from loxlake.llm.tables import text_rows, use_small_batches
 
 BUCKETS = 1 << 18
 GRADES = 3
@@ -93,7 +94,7 @@ def train_quality_model(documents: DataFrame, ratings: DataFrame, grade: Column,
         for batch in batches:
             yield pd.DataFrame({"grade": batch["grade"], "found": [x.astype(np.int32) for x in features(batch["text"])]})
 
-    texts = documents.select(F.col(id_col).alias("rated_id"), F.col(text_col).alias("text"))
+    texts = text_rows(documents, rated_id=id_col, text=text_col)
     sample = (texts.join(F.broadcast(rated), "rated_id").select("text", "grade")
               .mapInPandas(extract, "grade int, found array<int>").collect())
     return fit_quality_model([np.array(x.found, dtype=np.int64) for x in sample], np.array([x.grade for x in sample], dtype=np.int64))
@@ -117,7 +118,7 @@ def grade_documents(documents: DataFrame, model: QualityModel, id_col: str = "do
             yield pd.DataFrame({"doc_id": batch["doc_id"], "expected_grade": tails.sum(axis=1), "fit_chance": tails[:, 0],
                                 "good_chance": tails[:, -1], "kept": tails[:, least_grade - 1] >= least_chance})
 
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(documents, doc_id=id_col, text=text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInPandas(judge, f"doc_id {kind}, expected_grade double, fit_chance double, good_chance double, kept boolean")
 
@@ -125,6 +126,7 @@ def grade_documents(documents: DataFrame, model: QualityModel, id_col: str = "do
 def drop_junk(documents: DataFrame, model: QualityModel, text_col: str = "text", least_grade: int = 1,
               least_chance: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that ``grade_documents`` would keep."""
+    use_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loxlake.llm.tables import text_rows, use_small_batches
+
 #: Kinds of findings in the order in which findings of one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -121,7 +123,7 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
                      for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": pd.Series(spans, index=batch.index, dtype=object)})
 
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(documents, doc_id=id_col, text=text_col)
     return rows.mapInPandas(scan, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, spans {SPANS}")
 
 
@@ -143,6 +145,8 @@ def redact_secrets(documents: DataFrame, text_col: str = "text", mark: str = "[s
             place = max(place, end)
         return "".join(out) + text[place:]
 
+    use_small_batches(documents.sparkSession)
+
     @F.pandas_udf("string")
     def redacted(texts: pd.Series) -> pd.Series:
         return texts.map(clean)

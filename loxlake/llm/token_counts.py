@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loxlake.llm.pretokens import pretokens, read_ranks
+from loxlake.llm.tables import text_rows
 
 #: Pre-tokens whose counts a worker remembers.
 REMEMBERED = 800_000
@@ -90,6 +91,6 @@ def count_tokens(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_pretokens": [x[0] for x in counts],
                                 "n_tokens": [x[1] for x in counts]})
 
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = text_rows(documents, doc_id=id_col, text=text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInPandas(count, f"doc_id {kind}, n_pretokens long, n_tokens long")
