@@ -120,8 +120,12 @@ def _within(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> Dat
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    chosen = (_maybe_in(texts.where("doc_id is not null"), "doc_id", wanted).join(wanted, "doc_id")
+              .dropDuplicates(["doc_id"]).checkpoint())
+    return (pairs.join(chosen.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(chosen.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long"))
 
 
@@ -171,13 +175,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     small = F.col("reach") >= F.col("n")
     same = first.join(nodes, ["set_key", "n_shingles"]).select("doc_id", "node").distinct()
     members = (place.join(regions, "shingle").join(same, "doc_id")
-               .select("shingle", "node", "n", "reach", F.col("node").alias("component")).distinct())
-    least = members.groupBy("shingle").agg(F.min(F.when(small, F.col("n"))).alias("least"), F.min("node").alias("low"),
-                                           F.max("node").alias("high")).where("low <> high")
-    members = members.join(least, "shingle").where("reach >= least").drop("least", "low", "high").checkpoint()
-    wanted = members.select(F.col("node").alias("doc_id")).distinct().checkpoint()
-    sources = (_maybe_in(texts.where("doc_id is not null"), "doc_id", wanted).join(wanted, "doc_id")
-               .groupBy(F.col("doc_id").alias("node")).agg(F.max("text").alias("text")).checkpoint())
+               .select("shingle", "node", "n", "reach", F.col("node").alias("component")).distinct().checkpoint())
+
     links = spark.createDataFrame([], "a long, b long")
     linked, turn = 0, 0
     while True:
@@ -186,7 +185,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
                                                               .alias("pivot")).select("shingle", "pivot.*"))
         pivots = pivots.select("shingle", "node", "n", "reach", "component")
         near = _pairs(pivots, members, percent).unionByName(_pairs(members.where(small), pivots, percent)).distinct()
-        links = links.unionByName(_within(near, sources, percent, words)).checkpoint()
+        links = links.unionByName(_within(near, texts, percent, words)).checkpoint()
         members = _labelled(members, links).checkpoint()
         main = members.join(pivots.select("shingle", F.col("node").alias("pivot")), "shingle")
         main = main.where("node = pivot").select("shingle", F.col("component").alias("main")).distinct()
@@ -200,7 +199,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
         linked = now
     rest = (_pairs(outside.where(small), members, percent)
             .unionByName(_pairs(members.where(small), outside, percent)).distinct())
-    links = links.unionByName(_within(rest, sources, percent, words))
+    links = links.unionByName(_within(rest, texts, percent, words))
     found = connected_components(links)
 
     groups = (nodes.join(found, nodes["node"] == found["node"], "left")
