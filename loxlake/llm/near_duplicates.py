@@ -18,7 +18,8 @@ shingles in any fixed order. Pivots then work inside these regions, where docume
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,9 +44,15 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
-def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Sum of two counter tables; a full counter stays full."""
-    return np.minimum(a.astype(np.uint64) + b, 2**32 - 1).astype(np.uint32)
+def _merged(tables: DataFrame, empty: np.ndarray, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One table from those of all partitions, given as compressed bytes; they meet in small groups."""
+    def both(a: bytes, b: bytes) -> bytes:
+        if not a or not b:
+            return a or b
+        return zlib.compress(merge(*(np.frombuffer(zlib.decompress(x), dtype=empty.dtype) for x in (a, b))).tobytes(), 1)
+
+    found = tables.rdd.treeAggregate(b"", lambda total, row: both(total, bytes(row[0])), both)
+    return np.frombuffer(zlib.decompress(found), dtype=empty.dtype) if found else empty
 
 
 def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
@@ -55,10 +62,12 @@ def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for hashes in word_hashes(batch["text"]):
                 np.add.at(total, _slots(shingle_set(hashes, words)), 1)
-        yield pd.DataFrame({"counts": [total.astype(np.uint32).tobytes()]})
+        yield pd.DataFrame({"counts": [zlib.compress(np.minimum(total, 2**31 - 1).astype(np.uint32).tobytes(), 1)]})
+
+    def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.minimum(a + b, np.uint32(2**31 - 1))  # a full counter stays full
 
-    parts = texts.select("text").mapInPandas(count, "counts binary").rdd
-    return parts.treeAggregate(np.zeros(COUNTERS, dtype=np.uint32), lambda total, row: _add(total, np.frombuffer(row.counts, dtype=np.uint32)), _add)
+    return _merged(texts.select("text").mapInPandas(count, "counts binary"), np.zeros(COUNTERS, dtype=np.uint32), add)
 
 
 def _outline(texts: DataFrame, counts, percent: int, words: int) -> DataFrame:
@@ -95,10 +104,9 @@ def _maybe_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
         bits = np.zeros(FILTER_BITS, dtype=bool)
         for batch in batches:
             bits[places(batch[column])] = True
-        yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
+        yield pd.DataFrame({"bits": [zlib.compress(np.packbits(bits).tobytes(), 1)]})
 
-    bitmap = wanted.select(column).mapInPandas(mark, "bits binary").rdd.treeAggregate(
-        np.zeros(FILTER_BITS // 8, dtype=np.uint8), lambda total, row: total | np.frombuffer(row.bits, dtype=np.uint8), np.bitwise_or)
+    bitmap = _merged(wanted.select(column).mapInPandas(mark, "bits binary"), np.zeros(FILTER_BITS // 8, dtype=np.uint8), np.bitwise_or)
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
 
     @F.pandas_udf("boolean")
