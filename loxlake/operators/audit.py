@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loxlake.operators.joins import broadcast_if_small, join_null_safe
+from loxlake.operators.joins import join_null_safe
 from loxlake.operators.quantiles import approx_median, exact_median
 
 # Documented key of each feed that has one, on cleaned values.
@@ -101,9 +101,9 @@ def missing_days(fact_consumption: DataFrame) -> DataFrame:
 
 
 def _outliers(consumption: DataFrame, medians: DataFrame, ratio: float) -> DataFrame:
-    m = broadcast_if_small(medians.select("hospital_name", F.col("median").alias("_median")))
+    m = medians.select("hospital_name", F.col("median").alias("_median"))
     joined = join_null_safe(consumption, m, ["hospital_name"])
-    return (joined.filter(F.col("consumption_tons") < F.lit(ratio) * F.col("_median"))
+    return (joined.filter(F.col("consumption_tons") < F.lit(str(ratio)).cast("decimal(9,6)") * F.col("_median").cast("decimal(24,8)"))
             .select("date", "hospital_city", "hospital_name", "plant",
                     F.col("consumption_tons").cast("double").alias("consumption_tons"),
                     F.col("_median").cast("double").alias("hospital_median")))

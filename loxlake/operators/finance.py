@@ -152,7 +152,8 @@ def invoice_audit(deliveries: DataFrame, hospitals_dim: DataFrame, trucks_dim: D
     tons = F.col("refill_tons")
     product_diff = F.col("product_price") - tons * F.col("price_per_ton")
     cost_diff = F.col("delivery_cost") - (F.col("flat_delivery_fare")
-                                          + tons * F.lit(factor).cast("decimal(18,6)") * F.col("variable_rate"))
+                                          + tons * F.lit(str(factor)).cast("decimal(8,2)")
+                                          * F.col("variable_rate").cast("decimal(9,6)"))
     total_diff = F.col("total_bill") - (F.col("delivery_cost") + F.col("product_price"))
     rows = (deliveries.join(price, "hospital_name", "left").join(tariff, "truck", "left")
             .select("date", "truck", "hospital_city", "hospital_name", "refill_tons",

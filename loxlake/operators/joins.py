@@ -1,34 +1,9 @@
-"""Join helpers that broadcast only what is proven small."""
+"""Join helpers; Spark chooses the strategy from measured sizes."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest side, in estimated bytes, that is shipped whole to every executor.
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-
-
-def _row_bytes(schema: T.StructType) -> int:
-    widths = {T.StringType: 48, T.DecimalType: 16, T.TimestampType: 8, T.DateType: 4, T.DoubleType: 8,
-              T.LongType: 8, T.IntegerType: 4, T.BooleanType: 1}
-    return 16 + sum(next((w for t, w in widths.items() if isinstance(f.dataType, t)), 64)
-                    for f in schema.fields)
-
-
-def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Broadcast ``side`` when a row count proves it under ``limit_bytes``.
-
-    The side is cached (recomputed from lineage if an executor is lost) and
-    counted; beyond the limit it is returned unhinted, so the planner falls
-    back to a shuffle join, with adaptive skew splitting for hot keys.
-    """
-    cached = side.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() * _row_bytes(side.schema) <= limit_bytes:
-        return F.broadcast(cached)
-    return cached
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

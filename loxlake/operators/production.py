@@ -26,7 +26,7 @@ def production_summary(fact_production: DataFrame, as_of="2024-12-31", days: int
             .agg(_mean("production_tons").alias("avg_production_tons"),
                  F.sum("production_tons").cast("double").alias("total_production_tons"),
                  _latest_stored().alias("latest_stored_tons"),
-                 F.avg("utilisation_pct").alias("avg_utilisation")))
+                 F.avg(F.col("utilisation_pct").cast("decimal(20,12)")).cast("double").alias("avg_utilisation")))
 
 
 def plant_status(fact_production: DataFrame, days: int = 30) -> DataFrame:
@@ -34,7 +34,7 @@ def plant_status(fact_production: DataFrame, days: int = 30) -> DataFrame:
     window = trailing_days(fact_production, days)
     return (window.groupBy("plant")
             .agg(_mean("production_tons").alias("avg_production_tons"),
-                 F.avg("utilisation_pct").alias("avg_utilisation")))
+                 F.avg(F.col("utilisation_pct").cast("decimal(20,12)")).cast("double").alias("avg_utilisation")))
 
 
 def plant_kpis(fact_production: DataFrame, days: int = 30) -> DataFrame:
@@ -42,7 +42,7 @@ def plant_kpis(fact_production: DataFrame, days: int = 30) -> DataFrame:
     window = trailing_days(fact_production, days, per=("plant",))
     return (window.groupBy("plant")
             .agg(_mean("production_tons").alias("avg_production_tons"),
-                 F.avg("utilisation_pct").alias("avg_utilisation"),
+                 F.avg(F.col("utilisation_pct").cast("decimal(20,12)")).cast("double").alias("avg_utilisation"),
                  _latest_stored().alias("latest_stored_tons")))
 
 
@@ -54,7 +54,7 @@ def monthly_output(fact_production: DataFrame) -> DataFrame:
 
 def plant_utilisation(fact_production: DataFrame) -> DataFrame:
     """All-time mean utilisation per plant, lowest first."""
-    return (fact_production.groupBy("plant").agg(F.avg("utilisation_pct").alias("avg_utilisation"))
+    return (fact_production.groupBy("plant").agg(F.avg(F.col("utilisation_pct").cast("decimal(20,12)")).cast("double").alias("avg_utilisation"))
             .orderBy(F.col("avg_utilisation").asc_nulls_last(), F.col("plant").asc_nulls_last()))
 
 
@@ -129,7 +129,7 @@ def monthly_plant_totals(fact_production: DataFrame) -> DataFrame:
     """Per month ('yyyy-MM') and plant: exact tonnage, utilisation and level means."""
     return (fact_production.groupBy(F.date_format("date", "yyyy-MM").alias("year_month"), "plant")
             .agg(F.sum("production_tons").alias("total_production_tons"),
-                 F.avg("utilisation_pct").alias("avg_utilisation"),
+                 F.avg(F.col("utilisation_pct").cast("decimal(20,12)")).cast("double").alias("avg_utilisation"),
                  F.avg("stored_tons").alias("avg_stored_tons"),
                  F.avg("production_tons").alias("avg_production_tons")))
 

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loxlake.operators.joins import broadcast_if_small, join_null_safe
+from loxlake.operators.joins import join_null_safe
 
 _TAG_BELOW, _TAG_BAND, _TAG_ABOVE = -1, 0, 1
 
@@ -48,7 +48,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 100
                           F.floor((F.col("_n") + 1) / 2).alias("_k1"),
                           (F.floor(F.col("_n") / 2) + 1).alias("_k2"))
     v = F.col(value)
-    tagged = join_null_safe(df.filter(v.isNotNull()).select(*keys, value), broadcast_if_small(stats), keys)
+    tagged = join_null_safe(df.filter(v.isNotNull()).select(*keys, value), stats, keys)
     tag = (F.when(v < F.col("_lo"), _TAG_BELOW).when(v > F.col("_hi"), _TAG_ABOVE)
            .otherwise(_TAG_BAND))
     counted = (tagged.groupBy(*keys, "_k1", "_k2", tag.alias("_tag"),

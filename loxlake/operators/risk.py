@@ -98,11 +98,13 @@ def tier(storage: Column, capacity: Column, threshold: Column, unknown_level: st
     CRITICAL below the refill threshold, HIGH below ``high_factor`` times it,
     MEDIUM below a ``medium`` fill ratio, else LOW.
     """
-    hf = F.lit(str(high_factor)).cast("decimal(18,6)")
+    # Types narrow enough that products and comparisons keep every decimal place within 38 digits.
+    storage, threshold = storage.cast("decimal(24,6)"), threshold.cast("decimal(9,6)")
+    hf = F.lit(str(high_factor)).cast("decimal(6,3)")
     med = F.lit(str(medium)).cast("decimal(18,6)")
     return (F.when(capacity.isNull() | storage.isNull(), F.lit(unknown_level))
             .when(storage < capacity * threshold, F.lit("CRITICAL"))
-            .when(storage < hf * capacity * threshold, F.lit("HIGH"))
+            .when(storage < capacity * threshold * hf, F.lit("HIGH"))
             .when(storage < med * capacity, F.lit("MEDIUM"))
             .otherwise(F.lit("LOW")))
 
@@ -162,7 +164,7 @@ def latest_snapshot(risk: DataFrame) -> DataFrame:
     long history never gathers in one task.
     """
     rest = [c for c in risk.columns if c != "hospital_name"]
-    order = [F.col("date"), F.col("plant"), F.col("hospital_city")]
+    order = [F.col(c) for c in ("date", "plant", "hospital_city", "hospital_key") if c in risk.columns]
     return (risk.groupBy("hospital_name").agg(_latest(order, rest).alias("_row"))
             .select(*[F.col("_row." + c).alias(c) if c != "hospital_name" else F.col(c)
                       for c in risk.columns]))
@@ -359,8 +361,8 @@ def refill_lead_times(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     An as-of lookup written as a window: trigger days and delivery days of a
     hospital are unioned and ordered by date, and each trigger takes the
-    first delivery date at or after it (a delivery on the trigger day counts,
-    so triggers sort first within a day). Each hospital's partition holds at
+    first delivery date at or after it, the last one seen when reading the
+    dates backwards (a delivery on the trigger day counts). Each hospital's partition holds at
     most two rows per calendar day. A trigger with no later delivery gets
     NULL lead time.
     """
@@ -371,10 +373,10 @@ def refill_lead_times(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
                         F.lit(None).cast("date").alias("_delivery")))
     drops = (deliveries.filter(F.col("hospital_name").isNotNull()).select("hospital_name", "date").distinct()
              .select("hospital_name", "date", F.lit(False).alias("_trigger"), F.col("date").alias("_delivery")))
-    ahead = (Window.partitionBy("hospital_name").orderBy(F.col("date"), F.col("_trigger").desc())
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    ahead = (Window.partitionBy("hospital_name").orderBy(F.col("date").desc(), F.col("_trigger"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     events = triggers.unionByName(drops)
-    nxt = F.first("_delivery", ignorenulls=True).over(ahead)
+    nxt = F.last("_delivery", ignorenulls=True).over(ahead)
     return (events.withColumn("next_delivery", nxt).filter(F.col("_trigger"))
             .select("hospital_name", F.col("date").alias("trigger_date"), "next_delivery",
                     F.datediff("next_delivery", "date").cast("int").alias("lead_days")))

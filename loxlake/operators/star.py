@@ -32,44 +32,34 @@ def collapse_master(master: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest]))
 
 
-# Masters up to this many rows are numbered by one ordered window in a single task.
-SINGLE_TASK_NUMBERING_ROWS = 2_000_000
+# Leading characters of the first key column that split a master table for numbering.
+NUMBERING_PREFIX = 3
 
 
-def number_in_order(df: DataFrame, order_cols: list[str], key_name: str,
-                    single_task_rows: int = SINGLE_TASK_NUMBERING_ROWS) -> DataFrame:
+def number_in_order(df: DataFrame, order_cols: list[str], key_name: str) -> DataFrame:
     """Add ``key_name`` = 0-based position of each row in ascending ``order_cols`` order.
 
-    The order columns must be unique. Up to ``single_task_rows`` rows (checked
-    by a count) an ordered window numbers them in one task. Beyond that the
-    rows are range-partitioned and sorted within partitions, the positions
-    are fixed by a reliable checkpoint in the shared checkpoint folder, and
-    each partition's offset comes from a per-partition count, a frame with
-    one row per partition that is safe to broadcast.
+    The order columns must be unique strings. Rows that share the first
+    characters of the first column are ranked together, and the number of
+    rows with smaller first characters is added. Only those counts, one per
+    distinct beginning, are summed in one task.
     """
-    order = [F.col(c).asc() for c in order_cols]
-    if df.count() <= single_task_rows:
-        return df.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint").alias(key_name),
-                         *df.columns)
-    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .select("*", F.spark_partition_id().alias("_part"),
-                      F.monotonically_increasing_id().alias("_id"))
-              .checkpoint(eager=True))
-    local = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (placed.join(F.broadcast(offsets), "_part")
-            .select((F.col("_offset") + local).cast("bigint").alias(key_name), *df.columns))
-
-
-def keyed_dimension(master: DataFrame, natural_key: list[str], key_name: str,
-                    single_task_rows: int = SINGLE_TASK_NUMBERING_ROWS) -> DataFrame:
+    begin = F.substring(order_cols[0], 1, NUMBERING_PREFIX)
+    rows = df.withColumn("_begin", begin)
+    before = Window.orderBy("_begin").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("_begin").agg(F.count(F.lit(1)).alias("_size"))
+               .select("_begin", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
+    rank = F.row_number().over(Window.partitionBy("_begin").orderBy(*[F.col(c).asc() for c in order_cols])) - 1
+    return (rows.withColumn("_rank", rank).join(offsets, "_begin")
+            .select((F.col("_offset") + F.col("_rank")).cast("bigint").alias(key_name), *df.columns))
+
+
+def keyed_dimension(master: DataFrame, natural_key: list[str], key_name: str) -> DataFrame:
     """Collapse a master table and number its rows from 0 in natural-key order.
 
     Strings order by Unicode code point (Spark compares UTF-8 bytes).
     """
-    return number_in_order(collapse_master(master, natural_key), natural_key, key_name, single_task_rows)
+    return number_in_order(collapse_master(master, natural_key), natural_key, key_name)
 
 
 def dim_plant(plants: DataFrame) -> DataFrame:

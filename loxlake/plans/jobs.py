@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loxlake.operators import cleanse, finance, risk, star
 from loxlake.schemas import FEEDS
 from loxlake.sources.feeds import batch_id_for, stamp_lineage
-from loxlake.sources.tables import table_counts, write_table
+from loxlake.sources.tables import read_back, table_counts, write_table
 
 log = logging.getLogger("loxlake")
 
@@ -47,7 +47,7 @@ def _write_all(spark: SparkSession, frames: dict[str, DataFrame], root: str,
     written = {}
     for name, df in frames.items():
         write_table(df, _path(root, name), partitions.get(name, ()))
-        written[name] = spark.read.parquet(_path(root, name))
+        written[name] = read_back(spark, _path(root, name), df)
     return written
 
 
@@ -82,12 +82,8 @@ def build_silver_layer(spark: SparkSession, raw: dict[str, DataFrame], silver_ro
 
 def read_silver(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
     """Scan the Silver tables written by ``build_silver_layer``, columns in Silver order."""
-    frames = {}
-    for name in FEEDS:
-        df = spark.read.parquet(_path(silver_root, name))
-        frames[name] = df
-    order = {name: df.columns for name, df in silver_frames_schema(spark).items()}
-    return {name: df.select(*order[name]) for name, df in frames.items()}
+    return {name: read_back(spark, _path(silver_root, name), like)
+            for name, like in silver_frames_schema(spark).items()}
 
 
 def silver_frames_schema(spark: SparkSession) -> dict[str, DataFrame]:

@@ -7,7 +7,6 @@ by position to a fixed all-string layout, so nothing is inferred.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -20,46 +19,10 @@ from loxlake.schemas import FEEDS, MAINTENANCE_CALENDAR, string_schema
 def read_delimited(spark: SparkSession, path: str, columns: list[str],
                    sep: str = "\t", encoding: str = "ISO-8859-1") -> DataFrame:
     """Scan a delimited text export; the header is skipped, columns bound by position."""
-    return spread_scan(spark.read.schema(string_schema(columns))
-                       .option("header", "true").option("sep", sep).option("encoding", encoding)
-                       .option("mode", "PERMISSIVE").option("enforceSchema", "true")
-                       .csv(path))
-
-
-# Stored inputs below this size (compressed) parse quickly in one task; spreading them
-# costs more than it saves.
-SPREAD_MIN_BYTES = 128 * 1024
-
-
-def _local_bytes(df: DataFrame) -> int | None:
-    total = 0
-    for uri in df.inputFiles():
-        path = uri[len("file:"):] if uri.startswith("file:") else uri
-        if not os.path.isabs(path) or not os.path.exists(path):
-            return None
-        total += os.path.getsize(path)
-    return total
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A feed stored as one unsplittable file would otherwise parse in a single
-    task. Large feeds arrive as many files and are left as they are, so this
-    never adds a shuffle where the scan is already parallel; tiny local
-    inputs are left alone too.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= cores:
-        return df
-    size = _local_bytes(df)
-    if size is not None and size < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores)
+    return (spark.read.schema(string_schema(columns))
+            .option("header", "true").option("sep", sep).option("encoding", encoding)
+            .option("mode", "PERMISSIVE").option("enforceSchema", "true")
+            .csv(path))
 
 
 def read_feed_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -67,8 +30,7 @@ def read_feed_table(spark: SparkSession, path: str, columns: list[str]) -> DataF
     df = spark.read.parquet(path)
     if len(df.columns) != len(columns):
         raise ValueError(f"{path}: expected {len(columns)} columns, found {len(df.columns)}")
-    return spread_scan(df.select([F.col(f"`{src}`").cast("string").alias(dst)
-                                  for src, dst in zip(df.columns, columns)]))
+    return df.select([F.col(f"`{src}`").cast("string").alias(dst) for src, dst in zip(df.columns, columns)])
 
 
 class FeedFolder(Mapping):

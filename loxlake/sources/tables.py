@@ -13,16 +13,24 @@ from pyspark.sql import types as T
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
     """Replace a Parquet table, flat or partitioned.
 
-    A rebalance hint lets adaptive execution split hot partition values (one
+    The folders of a partitioned table are named by copies of the partition
+    columns (``<column>_part``). The columns themselves stay in the files, so
+    empty text, NULL and digits keep their value and type. A rebalance hint lets adaptive execution split hot partition values (one
     city may hold a third of the rows) across tasks and merge small ones,
     instead of one task per value.
     """
     cols = list(partition_by)
-    out = df.hint("rebalance", *cols) if cols else df.hint("rebalance")
-    writer = out.write.mode("overwrite")
-    if cols:
-        writer = writer.partitionBy(*cols)
-    writer.parquet(path)
+    if not cols:
+        df.write.mode("overwrite").parquet(path)
+        return
+    parts = {f"{c}_part": F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols}
+    (df.withColumns(parts).hint("rebalance", *parts).write.mode("overwrite")
+     .partitionBy(*parts).parquet(path))
+
+
+def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Scan a table written by ``write_table`` with the columns and types of ``like``; it may be empty."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = False,

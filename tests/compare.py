@@ -28,6 +28,16 @@ def normalise(rows, digits: int = 9):
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
+def same_rows(a, b, digits: int = 9) -> bool:
+    """Whether two normalised results agree; floats may differ by a rounding step."""
+    def close(x, y):
+        if isinstance(x, float) and isinstance(y, float):
+            return math.isclose(x, y, rel_tol=2 * 10.0 ** (1 - digits), abs_tol=1e-12)
+        return x == y
+
+    return len(a) == len(b) and all(len(p) == len(q) and all(map(close, p, q)) for p, q in zip(a, b))
+
+
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -45,7 +55,7 @@ def assert_same(spark_df, folder: str, sql: str, digits: int = 9):
     got = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     a, b = normalise(got, digits), normalise(expected, digits)
-    if a != b:
+    if not same_rows(a, b, digits):
         extra = [r for r in a if r not in b][:5]
         missing = [r for r in b if r not in a][:5]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only in Spark: {extra}; only in SQL: {missing}")

@@ -78,7 +78,7 @@ def test_distributed_numbering_matches_single_window(spark):
             for _ in range(2000)] + [(None, "Hospital X", Decimal(1)), ("City X", None, Decimal(2))]
     df = spark.createDataFrame(rows, "hospital_city string, hospital_name string, storage_capacity decimal(18,6)")
     small = keyed_dimension(df, ["hospital_city", "hospital_name"], "hospital_key")
-    large = keyed_dimension(df.repartition(7), ["hospital_city", "hospital_name"], "hospital_key", single_task_rows=0)
+    large = keyed_dimension(df.repartition(7), ["hospital_city", "hospital_name"], "hospital_key")
     a, b = sorted(tuple(r) for r in small.collect()), sorted(tuple(r) for r in large.collect())
     assert a == b
     assert [r[0] for r in a] == list(range(len(a)))

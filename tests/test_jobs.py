@@ -37,14 +37,14 @@ def test_refresh_writes_every_table_and_reruns_identically(spark, scratch):
 def test_reports_over_stored_lakehouse_match_reports_over_feeds(spark, scratch):
     from loxlake.operators import finance, risk
     from loxlake.plans.model import StoredModel
-    from tests.compare import normalise
+    from tests.compare import normalise, same_rows
     folder = os.path.join(data_dir(), "odd")
     jobs.refresh_lakehouse(spark, read_feeds(spark, folder), scratch)
     live, stored = SupplyModel.from_folder(spark, folder), StoredModel(spark, scratch)
 
     def same(a, b):
         assert a.columns == b.columns
-        assert normalise([tuple(r) for r in a.collect()]) == normalise([tuple(r) for r in b.collect()])
+        assert same_rows(normalise([tuple(r) for r in a.collect()]), normalise([tuple(r) for r in b.collect()]))
 
     same(risk.critical_alerts(live.snapshot), risk.critical_alerts(stored.snapshot))
     same(risk.refill_triggers(live.ledger), risk.refill_triggers(stored.ledger))
