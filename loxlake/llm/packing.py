@@ -8,9 +8,9 @@ batches of equal shape can be drawn.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ class TokenizerEncoder(PretokenEncoder):
             self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         for start in range(0, len(pieces), 10_000):
             for found in self.tokenizer.encode_batch_fast(pieces[start:start + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, dtype="<u4").tobytes()
+                yield struct.pack(f"<{len(found.ids)}I", *found.ids)
 
 
 def binary_pieces(tokens: int, longest: int) -> Iterator[tuple[int, int]]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
@@ -11,6 +12,10 @@ import regex
 
 #: The published split pattern of the vocabulary files.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same pattern spelled out for texts of ASCII and the accented letters of Latin-1, which it splits faster.
+_LETTER, _SPACE = "A-Za-zÀ-ÖØ-öø-ÿ", " \t\n\v\f\r"
+_LATIN = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[0-9]+| ?[^{_SPACE}{_LETTER}0-9]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_BEYOND_LATIN = re.compile(rf"[^\x00-\x1b\x20-\x7e{_LETTER}]")
 #: A longer text is split in steps, so that its pre-tokens are never all in memory.
 LONG_TEXT = 1 << 20
 #: Characters of text whose new pre-tokens are encoded together.
@@ -21,10 +26,11 @@ REMEMBERED = 1_000_000
 
 def pretokens(text: str) -> Iterator[list[str]]:
     """The pre-tokens of a text in order, in one list, or several for a long text."""
+    pattern = PATTERN if _BEYOND_LATIN.search(text) else _LATIN
     if len(text) <= LONG_TEXT:
-        yield PATTERN.findall(text)
+        yield pattern.findall(text)
         return
-    found = PATTERN.finditer(text)
+    found = pattern.finditer(text)
     while part := [m[0] for m in islice(found, LONG_TEXT // 8)]:
         yield part
 

@@ -20,8 +20,9 @@ def _ids(text):
     return np.frombuffer(next(CODEC.encode([text])), dtype="<u4").tolist()
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.one_of(st.text(max_size=80), st.text("ab cdE\n'", max_size=200)))
+@settings(max_examples=1500, deadline=None)
+@given(st.one_of(st.text(max_size=80), st.text("ab cdE\n'", max_size=200),
+                 st.text("aé ß×÷2²_'s\x1c\x7f\x85\xa0\t.,", max_size=60), st.text("aÉs 1'.\n\v\x00", max_size=60)))
 def test_encoding_equals_the_public_library(text):
     assert _ids(text) == PEER.encode_ordinary(text)
     assert CODEC.decode(next(CODEC.encode([text]))) == text.encode()
