@@ -199,10 +199,12 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
         main = main.where("node = pivot").select("shingle", F.col("component").alias("main")).distinct()
         outside = members.join(main, "shingle").where("component <> main").drop("main").checkpoint()
         now, turn = links.count(), turn + 1
-        sizes = members.groupBy("shingle").agg(F.count("*").alias("members"))
-        open_pairs = (outside.groupBy("shingle").agg(F.count("*").alias("outside")).join(sizes, "shingle")
-                      .agg(F.sum(F.col("outside").cast("double") * F.col("members"))).first()[0] or 0)
-        if now == linked or open_pairs <= OPEN_PAIRS * members.count():
+        # each pair needs a member that can be the smaller one
+        sizes = members.groupBy("shingle").agg(F.count("*").alias("all"), F.count_if(small).alias("smaller"))
+        work = F.col("open_smaller").cast("double") * F.col("all") + F.col("open").cast("double") * F.col("smaller")
+        open_pairs = (outside.groupBy("shingle").agg(F.count("*").alias("open"), F.count_if(small).alias("open_smaller"))
+                      .join(sizes, "shingle").agg(F.sum(work)).first()[0] or 0)
+        if 10 * (now - linked) < now or not now or open_pairs <= OPEN_PAIRS * members.count():
             break
         linked = now
     rest = (_pairs(outside.where(small), members, percent)
