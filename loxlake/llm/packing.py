@@ -7,36 +7,42 @@ batches of equal shape can be drawn.
 
 from __future__ import annotations
 
-import os
-import struct
+import re
+from array import array
 from collections.abc import Iterator
 
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from loxlake.llm.pretokens import PretokenEncoder
+from loxlake.llm.bpe import BytePairCodec
+from loxlake.llm.pretokens import PATTERN, read_ranks
 from loxlake.llm.tables import text_rows
 
 END_OF_DOCUMENT = 1
+#: White space that the tokenizer library could run out of stack on.
+_LONG_GAP = re.compile(r"\s{10000}")
 
 
-class TokenizerEncoder(PretokenEncoder):
-    """Byte-level tokenizer file applied to each distinct pre-token once."""
+class TextEncoder:
+    """Token ids of whole texts; the tokenizer is built on first use in each worker."""
 
-    def __init__(self, definition: str):
-        super().__init__()
-        self.definition = definition
-        self.tokenizer: Tokenizer | None = None
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.encoding: tiktoken.Encoding | None = None
+        self.codec: BytePairCodec | None = None
 
-    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        if self.tokenizer is None:
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        for start in range(0, len(pieces), 10_000):
-            for found in self.tokenizer.encode_batch_fast(pieces[start:start + 10_000], add_special_tokens=False):
-                yield struct.pack(f"<{len(found.ids)}I", *found.ids)
+    def encode(self, text: str | None) -> bytes:
+        """Little-endian unsigned 32-bit ids; a null text has none."""
+        if not text:
+            return b""
+        if _LONG_GAP.search(text):
+            self.codec = self.codec or BytePairCodec(self.ranks)
+            return b"".join(self.codec.encode([text]))
+        if self.encoding is None:
+            self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN.pattern, mergeable_ranks=self.ranks, special_tokens={})
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
 
 def binary_pieces(tokens: int, longest: int) -> Iterator[tuple[int, int]]:
@@ -49,26 +55,26 @@ def binary_pieces(tokens: int, longest: int) -> Iterator[tuple[int, int]]:
 
 
 def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", longest: int = 2048,
-                   tokenizer_path: str | None = None, end_id: int = END_OF_DOCUMENT) -> DataFrame:
+                   ranks_path: str | None = None, end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """One row per sequence, each a piece of one document.
 
     Returns ``doc_id``, ``start`` (the document's tokens before it), ``length``, ``ids`` (packed
     little-endian unsigned 32-bit integers), ``doc_tokens`` and ``sequence_id``. Each document ends with
     ``end_id``, so a null or empty text gives one sequence of length 1. ``longest`` must be a power
-    of two. Without a path, ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR`` is the tokenizer. Other
-    columns are ignored; repeated rows are packed again. Sequence ids are unique but have gaps.
+    of two. ``ranks_path`` is a file of base64 tokens and merge ranks, ``byte_bpe_50k.tiktoken`` in
+    ``$TOKENIZER_DIR`` by default; special tokens are ordinary text. Other columns are
+    ignored; repeated rows are packed again. Sequence ids are unique but have gaps.
     """
     if longest < 1 or longest & longest - 1:
         raise ValueError(f"longest must be a power of two, not {longest}")
-    with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        encoder = documents.sparkSession.sparkContext.broadcast(TokenizerEncoder(file.read()))
+    encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(read_ranks(ranks_path)))
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch["doc_id"], encoder.value.encode(batch["text"]), strict=True):
-                ids += end
+            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+                ids = encoder.value.encode(text) + end
                 tokens = len(ids) // 4
                 rows += [(doc, start, length, ids[4 * start:4 * (start + length)], tokens)
                          for start, length in binary_pieces(tokens, longest)]

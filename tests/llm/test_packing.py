@@ -8,7 +8,8 @@ from loxlake.llm.packing import binary_pieces, pack_documents
 
 
 def test_pieces_restore_each_document(spark):
-    texts = ["Hello world", None, "", "a b  c\n" * 2000, "<|endoftext|> x", "Hello world"]
+    texts = ["Hello world", None, "", "a b  c\n" * 2000, "<|endoftext|> x", "Hello world", "a" + " \n" * 400_000 + "b", "x" * 200_000,
+             "Größe\u00a0１２ \u2028日本語 \U0001f600\x1c don't"]
     rows = spark.createDataFrame([(i, x, "extra") for i, x in enumerate(texts)], "doc_id long, text string, ids string")
     pieces = pack_documents(rows, longest=256).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
