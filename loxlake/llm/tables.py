@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 #: Rows handed to Python at once. Texts can be long, and a worker holds a whole batch in several forms.
 BATCH_ROWS = 1000
+#: Bytes handed to Python at once, however long the texts are; a longer row goes alone.
+BATCH_BYTES = 8 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand rows to Python in batches of ``BATCH_ROWS`` from now on."""
+    """Hand rows to Python in batches of at most ``BATCH_ROWS`` and ``BATCH_BYTES`` from now on."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def text_rows(table: DataFrame, **columns: str) -> DataFrame:
