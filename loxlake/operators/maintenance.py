@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loxlake.functions.numeric import ratio
+
 STATUSES = [("OVERDUE", "overdue"), ("DUE_SOON", "due_soon"), ("OK", "on_schedule")]
 
 
@@ -73,3 +75,22 @@ def maintenance_conflicts(timeline: DataFrame, calendar: DataFrame, gap_days: in
         F.when(a_is_1, F.col("s1")).otherwise(F.col("s2")).alias("start_a"),
         F.when(a_is_1, F.col("s2")).otherwise(F.col("s1")).alias("start_b"),
         gap.cast("int").alias("gap"))
+
+
+def plant_outage_impact(status: DataFrame, production: DataFrame, consumption: DataFrame) -> DataFrame:
+    """Whether the other plants of a plant's supply zone could carry the zone's demand without it.
+
+    Output is a plant's mean reading; demand is what hospitals drew from it per observed date. A
+    plant without a zone stands alone.
+    """
+    output = production.groupBy("plant").agg(F.avg("production_tons").alias("_output"))
+    drawn = consumption.groupBy("plant").agg(F.sum("consumption_tons").alias("_drawn"))
+    dates = consumption.select(F.count_distinct("date")).scalar()
+    zone = Window.partitionBy("zone", F.when(F.col("zone").isNull(), F.col("plant")))
+    own = F.coalesce("_output", F.lit(0))
+    plants = (status.select("plant", "zone", "next_due").join(output, "plant", "left").join(drawn, "plant", "left")
+              .select("plant", "zone", "next_due", (F.sum(own).over(zone) - own).cast("double").alias("remaining_output"),
+                      F.coalesce(ratio(F.sum("_drawn").over(zone), dates), F.lit(0.0)).alias("zone_demand")))
+    left, demand = F.col("remaining_output"), F.col("zone_demand")
+    return plants.select("plant", "zone", "next_due", "zone_demand", "remaining_output",
+                         ((ratio(left, demand) - 1) * 100).alias("headroom_percent"), (left >= demand).alias("covered"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loxlake.operators import (
-    audit, cleanse, finance, forecast, maintenance, production, risk, star,
+    audit, cleanse, finance, fleet, forecast, maintenance, production, risk, star,
 )
 from loxlake.plans import jobs
 from loxlake.plans.model import StoredModel, SupplyModel
@@ -167,6 +167,16 @@ def overloaded_deliveries(spark, folder):
     return audit.overloaded_deliveries(m.deliveries, m.dim_truck)
 
 
+def refill_dispatch_plan(spark, folder):
+    m = _model(spark, folder)
+    return fleet.refill_dispatch_plan(risk.latest_snapshot(m.ledger), m.dim_truck)
+
+
+def truck_utilisation(spark, folder):
+    m = _model(spark, folder)
+    return fleet.truck_utilisation(m.deliveries, m.dim_truck)
+
+
 def refill_actions(spark, folder):
     return risk.refill_actions(_model(spark, folder).snapshot)
 
@@ -295,7 +305,16 @@ def maintenance_conflicts(spark, folder):
     return maintenance.maintenance_conflicts(maintenance.maintenance_timeline(status), calendar, 60)
 
 
+def plant_outage_impact(spark, folder, as_of=AS_OF_MAINTENANCE):
+    m = _model(spark, folder)
+    return maintenance.plant_outage_impact(maintenance.maintenance_status(m.calendar, as_of, 90), m.production, m.consumption)
+
+
 # Forecast
+def demand_surges(spark, folder, factor=1.5, days=28):
+    return forecast.demand_surges(_model(spark, folder).consumption, factor, days)
+
+
 def daily_demand(spark, folder):
     return forecast.daily_demand(_model(spark, folder).fact_consumption)
 
