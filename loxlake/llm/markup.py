@@ -38,13 +38,15 @@ class Block(NamedTuple):
     """A run of text between block elements.
 
     ``path`` names the elements around it; ``framed`` tells that one of them is a menu, advert or
-    the like, and ``article`` that one is an article or the page's main part.
+    the like, and ``article`` that one is an article or the page's main part. ``linked`` tells that
+    most of the text is in links.
     """
 
     path: str
     text: str
     framed: bool
     article: bool
+    linked: bool
 
 
 class _Element(NamedTuple):
@@ -85,13 +87,17 @@ def read_page(page: str | None) -> Page:
     stack = [_Element("", "", False, False)]
     found: list[Block] = []
     waiting: list[str] = []
+    links: list[str] = []
+    in_link = False
 
     def finish() -> None:
         if waiting:
             text = " ".join(html.unescape("".join(waiting)).split())
             if text:
-                found.append(Block(stack[-1].path, text, stack[-1].framed, stack[-1].article))
+                linked = bool(links) and 2 * len("".join(links)) > len("".join(waiting))
+                found.append(Block(stack[-1].path, text, stack[-1].framed, stack[-1].article, linked))
             waiting.clear()
+            links.clear()
 
     def close(place: int) -> None:
         finish()
@@ -100,6 +106,8 @@ def read_page(page: str | None) -> Page:
     for token in _TOKEN.finditer(page or ""):
         if (text := token["text"]) is not None:
             waiting.append(text)
+            if in_link:
+                links.append(text)
             continue
         if token["name"] is None:
             continue
@@ -107,6 +115,8 @@ def read_page(page: str | None) -> Page:
         if name in _INLINE:
             if name == "br":
                 waiting.append(" ")
+            elif name == "a":
+                in_link = not token["close"] and "href" in token["attributes"].lower()
             continue
         finish()
         if token["close"]:

@@ -23,6 +23,21 @@ def test_template_without_article_elements(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == expected
 
 
+def test_headline_lead_and_second_column_beside_the_body(spark):
+    rng, rows, expected = random.Random(6), [], {}
+    for i in range(12):
+        title, lead, column = _words(rng, 3), _words(rng, 30), _words(rng, 25)
+        body = [_words(rng, 40) for _ in range(rng.randint(1, 4))]
+        links = "".join(f"<li><a href=/{x}>{_words(rng, 6)}</a>" for x in range(rng.randint(2, 5)))
+        page = (f"<html><body><div class=page><h1>{title}</h1><div class=date>{_words(rng, 2)}</div><div class=lead>{lead}</div>"
+                f"<div class=body>{''.join(f'<p>{x}' for x in body)}</div><div class=right><p>{column}</div>"
+                f"<div class=latest><ul>{links}</ul></div></div><div>All rights reserved</div></body></html>")
+        rows.append((i, f"http://a.example/{i}", page))
+        expected[i] = "\n".join([title, lead, *body, column])
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == expected
+
+
 def test_elements_around_the_article_are_left_out():
     page = """<html><body><header><h1>Site</h1></header><nav><li>Menu</nav><div id="cookie-notice">We use cookies</div>
     <main><article class=post><header><h1>A &amp; B</h1></header><p>One <b>bold</b>
