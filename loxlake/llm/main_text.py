@@ -3,7 +3,7 @@
 A template's tokens, elements and fixed texts, occur together: page by page they have the same
 counts, so their occurrence vectors are equal. A vector over all pages of a host is kept as one
 sum of page hashes times counts, which partial results add up to on the way. Tokens with equal vectors
-form a class; large classes that span most pages are the template. Its elements nest, and the text that
+form a class; classes that span most pages, or all pages of one layout, are the template. Its elements nest, and the text that
 varies inside each is a slot. The slot with the most varying text holds the articles; headlines, leads and
 further columns are often slots of their own, and belong to the article too.
 """
@@ -25,7 +25,8 @@ from loxlake.llm.url_filter import host_and_path
 from loxlake.llm.tables import text_rows
 from loxlake.session import fresh_folder
 
-#: Pages of a host from which a template is deduced, and the share of them that its tokens span.
+#: Pages of a host, or of one layout on it, from which a template is deduced, and the share of a host's pages that tokens
+#: of all its layouts span.
 LEAST_PAGES, LEAST_SHARE = 4, 0.5
 
 #: Elements that hold labels (dates, names, counts) as well as prose, and the characters from which text in them is prose.
@@ -102,9 +103,14 @@ def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "ht
               .agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"), F.sum("prose").alias("prose"),
                    (F.sum(F.col("vector").cast("decimal(38,0)")) % (1 << 48)).cast("long").alias("vector"))).checkpoint()
     hosts = tokens.where("path = ''").where(F.col("pages") >= LEAST_PAGES).select("host", F.col("pages").alias("host_pages"))
-    spanning = tokens.where("path <> ''").join(hosts, "host").where(F.col("pages") >= LEAST_SHARE * F.col("host_pages"))
-    classes = spanning.groupBy("host", "vector").agg(F.count("*").alias("size")).where("size > 1")
-    template = spanning.join(classes, ["host", "vector"]).select("host", "path", "text")
+    common = F.col("pages") >= LEAST_SHARE * F.col("host_pages")
+    spanning = (tokens.where("path <> ''").where(F.col("pages") >= LEAST_SHARE * LEAST_PAGES).join(hosts, "host")
+                .withColumn("common", common).where(F.col("common") | (F.col("pages") >= LEAST_PAGES)))
+    # a text that few pages share is a layout's own only if an element comes with it; else it is a passage of articles
+    classes = (spanning.groupBy("host", "vector").agg(F.count("*").alias("size"), F.min("text").alias("least"))
+               .where("size > 1"))
+    template = (spanning.join(classes, ["host", "vector"]).where("common or least = 0")
+                .select("host", "path", "text", "vector", "common").checkpoint())
     varying = (tokens.where("text <> 0").join(template.where("text <> 0"), ["host", "path", "text"], "left_anti")
                .groupBy("host", "path").agg(F.sum("chars").alias("chars"), F.sum("prose").alias("prose")))
 
@@ -123,10 +129,16 @@ def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     # labels between the paragraphs of an article belong to it
     apart = F.filter("skipped", lambda x: ~_inside(x, F.col("slot")) & ~F.exists("kept", lambda y: ~y.rlike(_PAGE) & _inside(x, y)))
     article = F.regexp_extract("slot", _ARTICLE, 1)
-    slots = (slots.withColumn("skipped", apart)
+    parts_of_page = F.filter("kept", lambda x: ~x.rlike(_PAGE))
+    outer = F.filter(parts_of_page, lambda x: ~F.exists(parts_of_page, lambda y: (x != y) & _inside(x, y)))
+    slots = (slots.withColumn("skipped", apart).withColumn("outer", outer)
              .withColumn("kept", F.filter("kept", lambda x: F.exists("skipped", lambda y: _inside(x, y))))
              .withColumn("slot", F.when(article == "", F.col("slot")).otherwise(article)))
-    fixed = template.where("text <> 0").groupBy("host").agg(F.collect_list("text").alias("fixed"))
+    # the outermost slots with prose tell layouts apart: texts on just their pages are notices, not parts of some articles
+    layouts = (template.where("text = 0").join(slots.select("host", F.explode("outer").alias("path")), ["host", "path"])
+               .select("host", "vector").distinct().withColumn("layout", F.lit(True)))
+    fixed = (template.where("text <> 0").join(layouts, ["host", "vector"], "left").where("common or layout")
+             .groupBy("host").agg(F.collect_list("text").alias("fixed")))
     return slots.join(fixed, "host", "left").select("host", "slot", "skipped", "kept",
                                                     F.coalesce("fixed", F.array().cast("array<long>")).alias("fixed"))
 
@@ -144,13 +156,13 @@ def main_text(page: str | None, slot: str | None, fixed: Collection[int] = (), s
 
     If the template's slot is an article element, that element is taken whole. Otherwise all text outside menus and
     the like counts, except the template's own texts and its slots for labels and links. On a page that lacks the slot,
-    and without one, the page's article elements come first.
+    and without one that is narrower than the page, the page's article elements come first.
     """
     found = [x for x in read_page(page).blocks if not x.framed]
     inside = [x for x in found if (x.path + "/").startswith(slot + "/")] if slot else []
     if inside and re.match(_ARTICLE, slot):
         return "\n".join(x.text for x in inside)
-    articles = [] if inside else [x for x in found if x.article]
+    articles = [] if inside and not re.match(_PAGE, slot) else [x for x in found if x.article]
     slots = {*skipped, *kept}
     return "\n".join(x.text for x in articles or found if articles or (
         _place(x.path, x.text) not in fixed and (not slots or _innermost(x.path, slots) not in skipped)))

@@ -38,6 +38,24 @@ def test_headline_lead_and_second_column_beside_the_body(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == expected
 
 
+def test_three_equally_common_layouts(spark):
+    rng, rows, expected = random.Random(7), [], {}
+    for i in range(30):
+        body, kind = [_words(rng, 40) for _ in range(rng.randint(1, 4))], ("news", "shop", "forum")[i % 3]
+        if i in (0, 3, 6, 9):
+            body = ["The same report under four addresses", "with a second part."]
+        page = (f"<html><body><div>All about {kind}</div><div class={kind}><div>Rules of this {kind}</div>"
+                f"{''.join(f'<p>{x}' for x in body)}</div></body></html>")
+        rows.append((i, f"http://a.example/{i}", page))
+        expected[i] = "\n".join(body)
+    for i in range(30, 40):
+        around = "".join(f"<p>{_words(rng, 200)}" for _ in range(rng.randint(2, 6)))
+        rows.append((i, f"http://a.example/{i}", f"<html><body>{around}<article><p>Text {i}</article></body></html>"))
+        expected[i] = f"Text {i}"
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == expected
+
+
 def test_elements_around_the_article_are_left_out():
     page = """<html><body><header><h1>Site</h1></header><nav><li>Menu</nav><div id="cookie-notice">We use cookies</div>
     <main><article class=post><header><h1>A &amp; B</h1></header><p>One <b>bold</b>
