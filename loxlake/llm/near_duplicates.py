@@ -14,6 +14,8 @@ shingles in any fixed order. Pivots then work inside these regions, where docume
    compared, and only within the windows that the sizes and places allow; while pivots still
    link documents and many pairs are open, other pivots come first.
 5. Linked sets are joined into components; equal sets belong together from the start.
+6. Where every document's number of links is wanted, all sets of a component are compared with each other,
+   as no link leaves a component. Large components are cut into blocks, and each pair of blocks is one row.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ FILTER_BITS = 1 << 25
 KEY_BITS = 16
 #: Another round of pivots is due while more pairs than this many per region member are open.
 OPEN_PAIRS = 20
+#: Sets, and shingles, in a block of a component; they only affect speed and memory.
+BLOCK_SETS, BLOCK_SHINGLES = 128, 1 << 19
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -117,6 +121,12 @@ def _maybe_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     return rows.where(marked(column))
 
 
+def _chosen(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One text for each wanted ``doc_id``, with the other columns of ``wanted``."""
+    return (_maybe_in(texts.where("doc_id is not null"), "doc_id", wanted).join(wanted, "doc_id")
+            .dropDuplicates(["doc_id"]))
+
+
 def _within(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs (a, b) whose texts reach the threshold, by their whole shingle sets."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,9 +139,7 @@ def _within(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> Dat
             yield batch.loc[keep, ["a", "b"]]
 
     pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    chosen = (_maybe_in(texts.where("doc_id is not null"), "doc_id", wanted).join(wanted, "doc_id")
-              .dropDuplicates(["doc_id"]).checkpoint())
+    chosen = _chosen(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()).checkpoint()
     return (pairs.join(chosen.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(chosen.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long"))
@@ -155,23 +163,13 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
 
 
-def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          percent: int = 80, words: int = SHINGLE_WORDS) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
-
-    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set) and
-    ``component_id``, the smallest id reachable over links, the document's own included.
-    A text shorter than a shingle has its word sequence as its one member. Null and empty texts
-    and those of white space have no shingles and link with nothing. A null id gets the id of its
-    group, which is null if no other member has one. Ids are unique; a repeated id must repeat its text.
-    Other columns are ignored.
-    """
-    spark = documents.sparkSession
-    texts = text_rows(documents, doc_id=id_col, text=text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
+def _components(texts: DataFrame, percent: int, words: int) -> tuple[DataFrame, DataFrame]:
+    """Per document its set's key and size, and per set its smallest id (``node``), ``copies`` and ``component``."""
+    spark = texts.sparkSession
     counts = spark.sparkContext.broadcast(_shingle_counts(texts, words))
     outline = _outline(texts, counts, percent, words).checkpoint()
     nodes = (outline.where("n_shingles > 0").groupBy("set_key", "n_shingles")
-             .agg(F.min("doc_id").alias("node")).where("node is not null"))
+             .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")).where("node is not null"))
 
     first = outline.where("first is not null")
     regions = (first.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("members"))
@@ -181,7 +179,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     reach = F.floor(((100 + percent) * (F.col("n") - F.col("place")) - percent * F.col("n")) / percent).cast("int")
     place = _maybe_in(place.select("shingle", "doc_id", "n", reach.alias("reach")), "shingle", regions)
     small = F.col("reach") >= F.col("n")
-    same = first.join(nodes, ["set_key", "n_shingles"]).select("doc_id", "node").distinct()
+    same = first.join(nodes.drop("copies"), ["set_key", "n_shingles"]).select("doc_id", "node").distinct()
     members = (place.join(regions, "shingle").join(same, "doc_id")
                .select("shingle", "node", "n", "reach", F.col("node").alias("component")).distinct().checkpoint())
 
@@ -212,7 +210,92 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     links = links.unionByName(_within(rest, texts, percent, words))
     found = connected_components(links)
 
-    groups = (nodes.join(found, nodes["node"] == found["node"], "left")
-              .select("set_key", "n_shingles", F.coalesce("component", nodes["node"]).alias("component")))
-    return (outline.select("doc_id", "n_shingles", "set_key").join(groups, ["set_key", "n_shingles"], "left")
+    groups = (nodes.join(found.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
+              .select("set_key", "n_shingles", "node", "copies", F.coalesce("component", "node").alias("component")))
+    return outline.select("doc_id", "n_shingles", "set_key"), groups
+
+
+def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return text_rows(documents, doc_id=id_col, text=text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
+def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          percent: int = 80, words: int = SHINGLE_WORDS) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set) and
+    ``component_id``, the smallest id reachable over links, the document's own included.
+    A text shorter than a shingle has its word sequence as its one member. Null and empty texts
+    and those of white space have no shingles and link with nothing. A null id gets the id of its
+    group, which is null if no other member has one. Ids are unique; a repeated id must repeat its text.
+    Other columns are ignored.
+    """
+    outline, groups = _components(_texts(documents, id_col, text_col), percent, words)
+    return (outline.join(groups, ["set_key", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+
+
+def _linked_copies(sets: list[np.ndarray], copies: np.ndarray, own: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the copies of all others that reach the threshold.
+
+    ``own`` tells the sets of the first block; if there are others, only pairs across both blocks count.
+    """
+    sizes = np.array([len(x) for x in sets])
+    names, member = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    total = np.zeros(len(sets), dtype=np.int64)
+    for i in np.flatnonzero(own):
+        seen = np.zeros(len(names), dtype=bool)
+        seen[member[starts[i]:starts[i] + sizes[i]]] = True
+        both = np.add.reduceat(seen[member], starts, dtype=np.int64)
+        near = 100 * both >= percent * (sizes + sizes[i] - both)
+        near[i] = False
+        if own.all():
+            total[i] = copies[near].sum()
+        else:
+            near &= ~own
+            total[i] += copies[near].sum()
+            total[near] += copies[i]
+    return total
+
+
+def _link_counts(groups: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """``node`` and ``others``: how many documents with other shingle sets each set is linked with."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for nodes, copies, own, found in zip(*(batch[c] for c in ("nodes", "copies", "own", "texts")), strict=True):
+                sets = [shingle_set(x, words) for x in word_hashes(pd.Series(found))]
+                counts = _linked_copies(sets, np.asarray(copies), np.asarray(own, dtype=bool), percent)
+                yield pd.DataFrame({"node": nodes, "others": counts})
+
+    sizes = groups.groupBy("component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles")).where("sets > 1")
+    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    wanted = (groups.join(sizes.select("component", blocks.alias("blocks")), "component")
+              .select(F.col("node").alias("doc_id"), "copies", "component", "blocks",
+                      F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")).checkpoint())
+    member = F.struct("doc_id", "copies", (F.col("block") == F.col("low")).alias("own"), "text")
+    rows = (_chosen(texts, wanted).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+            .groupBy("component", "low", "high").agg(F.collect_list(member).alias("m"))
+            .where((F.col("low") == F.col("high")) | F.exists("m", lambda x: ~x.own)))  # a block without partners is done
+    return (rows.select(F.col("m.doc_id").alias("nodes"), F.col("m.copies").alias("copies"), F.col("m.own").alias("own"),
+                        F.col("m.text").alias("texts"))
+            .mapInPandas(compare, "node long, others long").groupBy("node").agg(F.sum("others").alias("others")))
+
+
+def near_duplicate_links(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         percent: int = 80, words: int = SHINGLE_WORDS) -> DataFrame:
+    """The groups of ``near_duplicate_groups``, and with how many other documents each one is linked.
+
+    ``n_links`` counts every document whose similarity reaches the threshold, equal ones included, whether or not
+    the group holds together without that link. It is 0 for texts without shingles, and null for those of which no
+    copy has an id.
+    """
+    texts = _texts(documents, id_col, text_col)
+    outline, groups = _components(texts, percent, words)
+    groups = groups.checkpoint()
+    counts = groups.join(_link_counts(groups, texts, percent, words), "node", "left").select(
+        "set_key", "n_shingles", "component", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+    return (outline.join(counts, ["set_key", "n_shingles"], "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+                    F.when(F.col("n_shingles") == 0, 0).otherwise(F.col("n_links")).alias("n_links")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loxlake.llm.bpe import decode_documents, encode_documents
 from loxlake.llm.exact_duplicates import exact_duplicates
 from loxlake.llm.main_text import extract_main_text
-from loxlake.llm.near_duplicates import near_duplicate_groups
+from loxlake.llm.near_duplicates import near_duplicate_links
 from loxlake.llm.packing import pack_documents
 from loxlake.llm.quality import grade_documents, train_quality_model
 from loxlake.llm.secrets import find_secrets
@@ -86,5 +86,5 @@ def unigram_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near-duplicates that every document belongs to."""
-    return near_duplicate_groups(_table(spark, folder, "documents"))
+    """The group of near-duplicates that every document belongs to, and how many documents it is linked with."""
+    return near_duplicate_links(_table(spark, folder, "documents"))

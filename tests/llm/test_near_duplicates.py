@@ -3,7 +3,8 @@ import random
 import re
 
 from loxlake.llm.graph import connected_components
-from loxlake.llm.near_duplicates import near_duplicate_groups
+from loxlake.llm import near_duplicates
+from loxlake.llm.near_duplicates import near_duplicate_groups, near_duplicate_links
 
 
 def _shingles(text):
@@ -51,6 +52,21 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == _brute_force(table)
 
 
+def test_every_link_counts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base[:i] + [f"x{i}"] + base[i + 1:]) for i in range(0, 60, 4)]  # many links inside one group
+    texts += [" ".join(base[:40 + i]) for i in range(0, 20, 3)] + texts[:3] + texts[:1] + ["a b c d e f", "A b c d e f", "other", "", None]
+    table = [(3 * i + 1, text) for i, text in enumerate(texts)]
+    rng.shuffle(table)
+    sets = {doc: _shingles(text) for doc, text in table}
+    expected = {a: sum(a != b and bool(x) and 100 * len(x & y) >= 80 * len(x | y) for b, y in sets.items()) for a, x in sets.items()}
+    got = near_duplicate_links(spark.createDataFrame(table, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.n_links for r in got} == expected
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _brute_force(table)
+
+
 def test_empty_table_clashing_columns_and_null_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(empty).collect() == []
