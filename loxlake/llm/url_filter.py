@@ -30,7 +30,7 @@ class Rule(NamedTuple):
     verdict: str
 
 
-#: Words that mark hosts of unwanted pages: drugs, gambling, adult pages, advertising, link farms, fraud.
+#: Words that mark hosts and paths of unwanted pages: drugs, gambling, adult pages, advertising, link farms, fraud.
 _UNWANTED = """adult ads adserver banner-ads bet bets betting bingo bonus-cash buy-followers buy-meds camgirls cams
 cash-now casino cheap cheap-meds cheap-watches cialis clickbait click-track crack-serial credit-fix crypto-double
 dating-hot doubleclick escort fast-cash free-bets free-iphone free-money free-spins gambling get-rich hot-singles
@@ -38,7 +38,7 @@ jackpot keygen levitra link-farm loan-now loans-fast lottery lotto malware mirac
 pharmacy-cheap phishing pills poker popunder porn porno prize prize-winner replica replica-bags roulette scam
 seo-links serialz sex sexy slot slots spam spam-farm sportsbet spyware sweepstake tracker tracking track-ads viagra
 vicodin warez weight-loss-pills win win-big win-cash winner xanax xxx x-rated""".split()
-#: Words of ordinary hosts.
+#: Words of ordinary hosts and paths.
 _ORDINARY = """academy archive art atlas biology blog books bridge business cafe chemistry city clinic college
 community cooking council culture daily data design docs economy education energy engineering family farm film forum
 foundation garden gazette geography guide health help history hospital journal kitchen language law library magazine
@@ -46,27 +46,48 @@ map market mathematics media medicine museum music nature news notes observatory
 press project recipes research review river school science society software sport station stories street support
 theatre times town travel tribune tutorial university valley village weather weekly wiki wildlife workshop""".split()
 
+#: Words that stand in paths of both kinds, so that they alone say nothing.
+_EITHER = """best big buy cheap fast free get hot money new now online top""".split()
+
 
 def sample_addresses(seed: int = 5) -> list[tuple[str, str, bool]]:
-    """Labelled (host, path, unwanted) rows built from both word lists and made-up neutral names."""
+    """Labelled (host, path, unwanted) rows built from both word lists and made-up neutral names.
+
+    In the first rows the host tells whether a page is unwanted, in the others only the path does.
+    """
     rng = random.Random(seed)
     syllables = [c + v + e for c in "bdfghklmnprstvw" for v in "aeiou" for e in ("", "n", "r", "s", "th")]
     syllables += ["th", "ing", "tion", "er", "on", "ly", "ble", "and", "est", "sch", "eau", "ment"]
     ends = ("com", "org", "net", "example.com", "example.org", "example.net", "co.uk", "de", "fr", "info")
     fronts = ("", "", "www.", "m.", "blog.", "shop.")
     paths = ("", "/", "/index.html", "/en/{}", "/de/{}.html", "/fr/{}/", "/es/{}", "/a/{}", "/{}")
+    telling = ("/{}", "/{}/", "/{}/{}", "/{}.html", "/en/{}", "/{}/{}.html", "/a/{}/{}", "/{}-{}/")
     rows = []
+
+    def named(words: Sequence[str], i: int) -> str:
+        name = words[i % len(words)]
+        if rng.random() < 0.5:
+            other = rng.choice(words) if rng.random() < 0.5 else "".join(rng.choices(syllables, k=2))
+            name = rng.choice(("{}-{}", "{}{}")).format(*rng.sample([name, other], 2))
+        return name
+
+    def neutral() -> str:
+        return "".join(rng.choices(syllables, k=rng.randint(1, 4)))
+
     for words, unwanted in ((_UNWANTED, True), (_ORDINARY, False), (None, False)):
         for i in range(1200):
-            if words:
-                name = words[i % len(words)]
-                if rng.random() < 0.5:
-                    other = rng.choice(words) if rng.random() < 0.5 else "".join(rng.choices(syllables, k=2))
-                    name = rng.choice(("{}-{}", "{}{}")).format(*rng.sample([name, other], 2))
-            else:
-                name = "".join(rng.choices(syllables, k=rng.randint(1, 4)))
+            name = named(words, i) if words else neutral()
             rows.append((f"{rng.choice(fronts)}{name}.{rng.choice(ends)}",
                          rng.choice(paths).format(rng.randint(1, 999_999)), unwanted))
+    for i in range(4800):
+        unwanted = i % 2 == 0
+        words = _UNWANTED if unwanted else _ORDINARY
+        parts = [named(words, i // 2) if unwanted or rng.random() < 0.7 else neutral(),
+                 rng.choice((str(rng.randint(1, 999_999)), neutral(), rng.choice(words)))]
+        if rng.random() < 0.6:
+            parts = [f"{rng.choice(_EITHER)}-{x}" for x in parts]
+        name = rng.choice((f"{rng.choice(_ORDINARY)}.", f"{neutral()}.", f"{neutral()}.", ""))
+        rows.append((f"{rng.choice(fronts)}{name}{rng.choice(ends if name else ends[3:6])}", rng.choice(telling).format(*parts), unwanted))
     return rows
 
 

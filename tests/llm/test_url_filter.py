@@ -25,3 +25,12 @@ def test_held_out_accuracy():
         assert unwanted_chance(host, "/en/12", weights) > 0.5
     for host in ("blog.smithson.example.org", "www.dictionary.com", "m.railways.example.net"):
         assert unwanted_chance(host, "/en/12", weights) < 0.5
+
+
+def test_addresses_that_differ_only_in_their_path():
+    weights = train_url_model()
+    for host in ("blog.example.org", "www.smithson.com", "city-library.net"):
+        for path in ("/online-casino/free-spins", "/en/cheap-viagra-pills", "/2024/best-poker-bonus.html"):
+            assert unwanted_chance(host, path, weights) > 0.5, (host, path)
+        for path in ("", "/en/12", "/online-courses/free-lessons", "/en/cheerful-village-walks", "/2024/best-poetry-books.html"):
+            assert unwanted_chance(host, path, weights) < 0.5, (host, path)
