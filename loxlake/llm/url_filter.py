@@ -95,7 +95,7 @@ def _features(host: str, path: str) -> np.ndarray:
     """Buckets of the distinct n-grams; digits are alike, as page numbers say nothing."""
     grams = set()
     for kind, text in (("h", host), ("p", path)):
-        text = "^" + "".join("0" if x.isdigit() else x for x in text[:2048]) + "$"
+        text = "^" + "".join("0" if x.isdigit() else x for x in text) + "$"
         grams.update(kind + text[i:i + n] for n in NGRAMS for i in range(len(text) - n + 1))
     return np.fromiter((zlib.crc32(x.encode("utf-8", "replace")) % BUCKETS for x in grams), dtype=np.int64)
 

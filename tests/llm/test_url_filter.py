@@ -34,3 +34,8 @@ def test_addresses_that_differ_only_in_their_path():
             assert unwanted_chance(host, path, weights) > 0.5, (host, path)
         for path in ("", "/en/12", "/online-courses/free-lessons", "/en/cheerful-village-walks", "/2024/best-poetry-books.html"):
             assert unwanted_chance(host, path, weights) < 0.5, (host, path)
+
+
+def test_the_end_of_a_long_path_counts():
+    weights, start = train_url_model(), "/en" * 800
+    assert unwanted_chance("a.example", start + "/casino", weights) > unwanted_chance("a.example", start + "/garden", weights)
