@@ -25,16 +25,33 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_junk(docs, train_quality_model(docs, labels, F.expr(LABEL_GRADE)))
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` that no other row has; stored, so that it stays the same."""
+    place = fresh_folder(spark, "corpus-pipeline")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(place)
+    return spark.read.parquet(place)
+
+
+def _first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest id of each group (``row_key``, ``group``); rows without an id come last."""
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = (rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("group").agg(F.min(place).alias("first"))
+             .select("first.row_key"))
+    return rows.join(first, "row_key", "left_semi")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of those with equal text."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of those with equal text, that with the smallest id; ids may repeat or be null."""
+    rows = _with_row_keys(spark, docs)
+    groups = exact_duplicates(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group"))
+    return _first_of_groups(rows, groups).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest id; ids may repeat or be null."""
+    rows = _with_row_keys(spark, docs)
+    groups = near_duplicate_groups(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+    return _first_of_groups(rows, groups).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

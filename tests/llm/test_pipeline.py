@@ -30,3 +30,13 @@ def test_stages_keep_columns_and_clean_documents(spark):
 def test_whole_run(spark):
     packed = corpus_pipeline.run(spark, os.path.join(data_dir(), "sf0.001"))
     assert packed.count() and "ids" in packed.columns
+
+
+def test_repeated_rows_and_ids_and_null_ids(spark):
+    one, two, three = ("".join(f"{word}{i} " for i in range(30)) for word in "abc")
+    rows = [(5, one), (5, one), (5, two), (None, two), (None, three), (None, three), (3, one), (None, one + "more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_copies(spark, docs, "").checkpoint()
+    expected = [(3, one), (5, two), (None, three)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*expected, (None, one + "more")], key=str)
+    assert sorted(map(tuple, corpus_pipeline.drop_near_copies(spark, kept, "").collect()), key=str) == sorted(expected, key=str)
