@@ -32,25 +32,28 @@ def collapse_master(master: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest]))
 
 
-# Leading characters of the first key column that split a master table for numbering.
-NUMBERING_PREFIX = 3
+# Keys that cut a table into ranges for numbering; each range is ranked by itself.
+NUMBERING_CUTS = 200
 
 
 def number_in_order(df: DataFrame, order_cols: list[str], key_name: str) -> DataFrame:
     """Add ``key_name`` = 0-based position of each row in ascending ``order_cols`` order.
 
-    The order columns must be unique strings. Rows that share the first
-    characters of the first column are ranked together, and the number of
-    rows with smaller first characters is added. Only those counts, one per
-    distinct beginning, are summed in one task.
+    The order columns must be unique and without NULLs. Some of the keys, drawn by
+    their hashes, cut the table into ranges, so keys that begin alike spread
+    like any others. Rows are ranked within their range, and the number of
+    rows in earlier ranges is added; only those counts meet in one task.
     """
-    begin = F.substring(order_cols[0], 1, NUMBERING_PREFIX)
-    rows = df.withColumn("_begin", begin)
-    before = Window.orderBy("_begin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (rows.groupBy("_begin").agg(F.count(F.lit(1)).alias("_size"))
-               .select("_begin", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
-    rank = F.row_number().over(Window.partitionBy("_begin").orderBy(*[F.col(c).asc() for c in order_cols])) - 1
-    return (rows.withColumn("_rank", rank).join(offsets, "_begin")
+    key = F.struct(*order_cols)
+    drawn = df.select(key.alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(NUMBERING_CUTS)
+    cuts = drawn.agg(F.collect_list("_key")).scalar()
+    # Sorted in among the cuts, a key's place tells how many of them come before it.
+    rows = df.withColumn("_range", F.array_position(F.sort_array(F.array_append(cuts, key)), key))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+               .select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(*[F.col(c).asc() for c in order_cols])) - 1
+    return (rows.withColumn("_rank", rank).join(offsets, "_range")
             .select((F.col("_offset") + F.col("_rank")).cast("bigint").alias(key_name), *df.columns))
 
 
