@@ -1,23 +1,30 @@
 """Results of the text operators over the stored tables of a folder.
 
-Each function takes the session and the folder that holds ``documents``, ``pages`` and ``labels``, applies
-its operator to the whole table, and returns one row per document, page or piece.
+Each function takes the session and the folder that holds ``documents``, ``pages``, ``labels`` and ``embeddings``,
+applies its operator to the whole table, and returns one row per document, page, vector or piece.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loxlake.llm.bpe import decode_documents, encode_documents
+from loxlake.llm.clusters import cluster_vectors
 from loxlake.llm.exact_duplicates import exact_duplicates
 from loxlake.llm.main_text import extract_main_text
+from loxlake.llm.mixing import mix_sources
 from loxlake.llm.near_duplicates import near_duplicate_links
 from loxlake.llm.packing import pack_documents
 from loxlake.llm.quality import grade_documents, train_quality_model
 from loxlake.llm.secrets import find_secrets
+from loxlake.llm.tables import stored
 from loxlake.llm.token_counts import count_tokens
 from loxlake.llm.url_filter import Rule, judge_urls
+from loxlake.llm.vector_codes import compress_vectors
+from loxlake.operators.joins import join_null_safe
 
 #: Hosts with their subdomains, and paths, that are blocked or allowed whatever the model says.
 URL_RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"), Rule("example.com", "/de/", "block"),
@@ -88,3 +95,34 @@ def unigram_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and how many documents it is linked with."""
     return near_duplicate_links(_table(spark, folder, "documents"))
+
+
+def _digest(numbers) -> str:
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The compressed code of every embedding, with what the codes lose, singly and by label."""
+    coded, codebooks = compress_vectors(_table(spark, folder, "embeddings"))
+    coded = stored(coded, "vector-codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_null_safe(coded, by_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(_digest(codebooks.ravel().tolist())).alias("codebooks_sha256"), "label")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources have set shares."""
+    return mix_sources(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, and how tight each cluster and the whole clustering are."""
+    members, centroids = cluster_vectors(_table(spark, folder, "embeddings"))
+    members = stored(members, "clusters")
+    spread = dict(members.groupBy("cluster").agg(F.sum("distance")).collect())
+    clusters = spark.createDataFrame([(k, x, sum(spread.values()), _digest(centroids[k].tolist())) for k, x in spread.items()],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
