@@ -131,7 +131,9 @@ def recent_financial_by_plant(financial: DataFrame, months: int = 3) -> DataFram
 
 def tariff_audit(trucks_dim: DataFrame, factor: float = 1000) -> DataFrame:
     """Full-load delivery cost recomputed from each truck's tariff, against its stated columns."""
-    expected_var = F.col("max_capacity_tons") * F.lit(factor).cast("decimal(18,6)") * F.col("variable_rate")
+    # Types narrow enough that the product keeps every decimal place within 38 digits.
+    full_load = F.col("max_capacity_tons") * F.col("variable_rate").cast("decimal(11,6)")
+    expected_var = full_load * F.lit(factor).cast("decimal(7,2)")
     expected_total = F.col("flat_delivery_fare") + expected_var
     return trucks_dim.select(
         "truck", "plant", expected_var.cast("double").alias("expected_variable"),

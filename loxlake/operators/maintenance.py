@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loxlake.functions.numeric import ratio
 
+# Far above the rounding of a zone's summed means, far below any amount that matters.
+MEAN_ROUNDING = Decimal("0.000000000001")
 STATUSES = [("OVERDUE", "overdue"), ("DUE_SOON", "due_soon"), ("OK", "on_schedule")]
 
 
@@ -81,16 +85,23 @@ def plant_outage_impact(status: DataFrame, production: DataFrame, consumption: D
     """Whether the other plants of a plant's supply zone could carry the zone's demand without it.
 
     Output is a plant's mean reading; demand is what hospitals drew from it per observed date. A
-    plant without a zone stands alone.
+    plant without a zone stands alone. Means keep 17 decimal places, so means that are equal
+    as fractions differ by no more than ``MEAN_ROUNDING`` and count as covered.
     """
-    output = production.groupBy("plant").agg(F.avg("production_tons").alias("_output"))
+    def mean(total: Column, count: Column) -> Column:
+        return F.try_divide(total.cast("decimal(24,6)"), count.cast("decimal(10,0)"))
+
+    tons = F.col("production_tons")
+    output = production.groupBy("plant").agg(mean(F.sum(tons), F.count(tons)).alias("_output"))
     drawn = consumption.groupBy("plant").agg(F.sum("consumption_tons").alias("_drawn"))
     dates = consumption.select(F.count_distinct("date")).scalar()
     zone = Window.partitionBy("zone", F.when(F.col("zone").isNull(), F.col("plant")))
     own = F.coalesce("_output", F.lit(0))
     plants = (status.select("plant", "zone", "next_due").join(output, "plant", "left").join(drawn, "plant", "left")
-              .select("plant", "zone", "next_due", (F.sum(own).over(zone) - own).cast("double").alias("remaining_output"),
-                      F.coalesce(ratio(F.sum("_drawn").over(zone), dates), F.lit(0.0)).alias("zone_demand")))
-    left, demand = F.col("remaining_output"), F.col("zone_demand")
-    return plants.select("plant", "zone", "next_due", "zone_demand", "remaining_output",
-                         ((ratio(left, demand) - 1) * 100).alias("headroom_percent"), (left >= demand).alias("covered"))
+              .select("plant", "zone", "next_due", (F.sum(own).over(zone) - own).alias("_left"),
+                      F.coalesce(mean(F.sum("_drawn").over(zone), dates), F.lit(0)).alias("_demand")))
+    left, demand = F.col("_left"), F.col("_demand")
+    return plants.select("plant", "zone", "next_due", demand.cast("double").alias("zone_demand"),
+                         left.cast("double").alias("remaining_output"),
+                         ((ratio(left, demand) - 1) * 100).alias("headroom_percent"),
+                         (left - demand >= -F.lit(MEAN_ROUNDING)).alias("covered"))

@@ -21,74 +21,74 @@ MART_COLUMNS = ["date", "hospital_city", "hospital_name", "plant", "daily_consum
                 "fill_pct", "min_refill_pct", "risk_score", "risk_level", "days_to_dryout"]
 
 
-def daily_refills(deliveries: DataFrame, key: tuple[str, ...] = ("hospital_name",)) -> DataFrame:
-    """Exact refill tonnage per date and hospital."""
-    return (deliveries.groupBy("date", *key)
+def daily_refills(deliveries: DataFrame) -> DataFrame:
+    """Exact refill tonnage per date and hospital name."""
+    return (deliveries.groupBy("date", "hospital_name")
             .agg(F.sum("refill_tons").alias("daily_refill_tons")))
 
 
-def _ledger_order(key: tuple[str, ...]) -> Window:
-    return Window.partitionBy(*key).orderBy(
-        F.col("date").asc(), F.col("plant").asc_nulls_first(),
-        F.col("hospital_city").asc_nulls_first(), F.col("hospital_key").asc_nulls_first())
+def _ledger(*more: str) -> Window:
+    """The rows of one tank in ledger order; with ``date``, those of one of its days."""
+    order = [F.col(c).asc_nulls_first() for c in ("date", "plant", "hospital_city") if c not in more]
+    return Window.partitionBy("hospital_name", "hospital_key", *more).orderBy(*order)
 
 
-def refill_only_days(fact_consumption: DataFrame, deliveries: DataFrame, hospitals_dim: DataFrame,
-                     key: tuple[str, ...] = ("hospital_name",)) -> DataFrame:
-    """Zero-consumption rows for days with a refill but no consumption reading."""
-    days = daily_refills(deliveries, key).select("date", *key)
-    missing = days.join(fact_consumption.select("date", *key).distinct(), ["date", *key], "left_anti")
-    master = hospitals_dim.select("hospital_key", *key, *[c for c in ("hospital_city", "hospital_name")
-                                                          if c not in key])
-    return (missing.join(master, list(key), "left")
-            .select(F.lit(None).cast("int").alias("date_key"), "hospital_key", "date",
-                    F.lit(None).cast("string").alias("plant"), "hospital_city", "hospital_name",
-                    F.lit(0).cast("decimal(28,6)").alias("daily_consumption_tons")))
-
-
-def daily_net_flow(fact_consumption: DataFrame, deliveries: DataFrame,
-                   hospitals_dim: DataFrame, key: tuple[str, ...] = ("hospital_name",),
+def daily_net_flow(days: DataFrame, deliveries: DataFrame, hospitals_dim: DataFrame,
                    include_refill_only_days: bool = False) -> DataFrame:
-    """Each consumption day with that day's refill, tank size and threshold.
-
-    A day's refill is credited once, to the hospital's row with the lowest
-    plant (NULL first), then city. By default refills on days without
-    consumption have no row to land on and are lost; with
-    ``include_refill_only_days`` such days get a zero-consumption row.
-
-    Both join inputs are hash-partitioned by the hospital key, which also
-    satisfies the ledger window, so rows cross the network once between the
-    daily aggregate and the running sum.
+    """Each consumption day of each tank with that day's refill, tank size and threshold.
+
+    ``days`` holds daily totals: either ``fact_consumption``, whose rows name
+    their tank, or ``daily_consumption``, whose rows go to every tank of their
+    hospital's name. A name listed under several cities has several tanks and
+    as many ledgers; refills without a name belong to none. Each is credited with the name's refills of a day once, on
+    its first row of that day (lowest plant, then city, NULL first). By default
+    refills on days without consumption have no row to land on and are lost;
+    with ``include_refill_only_days`` such days get a zero-consumption row.
+
+    Refills travel as rows of their own next to the daily totals. All are dealt
+    out once, by hospital name, which serves the lookup of the tank, the day's
+    refill and the running level alike.
     """
-    master = hospitals_dim.select("hospital_key", "storage_capacity", "min_refill_pct")
+    key = F.col("hospital_key") if "hospital_key" in days.columns else F.lit(None)
+    uses = days.select("date", "plant", "hospital_city", "hospital_name", key.cast("bigint").alias("_key"),
+                       F.col("daily_consumption_tons").alias("_used"))
+    refills = daily_refills(deliveries.filter(F.col("hospital_name").isNotNull()))
+    rows = uses.unionByName(refills, allowMissingColumns=True).repartition("hospital_name")
+    tanks = hospitals_dim.select(F.col("hospital_name").alias("_name"), F.col("hospital_city").alias("_city"),
+                                 "hospital_key", "storage_capacity", "min_refill_pct")
+    own = (F.col("hospital_name") == F.col("_name")) & (F.col("_key").isNull() | (F.col("_key") == F.col("hospital_key")))
+    whole_day = _ledger("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flow = rows.join(tanks, own, "left").withColumns({
+        "_refill": F.sum("daily_refill_tons").over(whole_day), "_uses": F.count("_used").over(whole_day)})
+    kept = F.col("_used").isNotNull()
     if include_refill_only_days:
-        fact_consumption = fact_consumption.unionByName(
-            refill_only_days(fact_consumption, deliveries, hospitals_dim, key))
-    rows = fact_consumption.join(master, "hospital_key", "left").repartition(*key)
-    refills = daily_refills(deliveries, key).repartition(*key)
-    flow = rows.join(refills, ["date", *key], "left")
-    previous_date = F.lag("date").over(_ledger_order(key))
+        kept = kept | (F.col("_uses") == 0)
+    previous_date = F.lag("date").over(_ledger())
     first_of_day = previous_date.isNull() | (previous_date != F.col("date"))
-    refill = (F.when(first_of_day, F.coalesce(F.col("daily_refill_tons"), F.lit(0)))
-              .otherwise(F.lit(0)).cast("decimal(28,6)"))
-    return (flow.withColumn("daily_refill_tons", refill)
-            .select("date", "hospital_key", "hospital_city", "hospital_name", "plant",
-                    "daily_consumption_tons", "daily_refill_tons",
-                    (F.col("daily_refill_tons") - F.col("daily_consumption_tons")).alias("net_change"),
-                    "storage_capacity", "min_refill_pct"))
+    refill = F.when(first_of_day, F.coalesce("_refill", F.lit(0))).otherwise(F.lit(0)).cast("decimal(28,6)")
+    used = F.coalesce("_used", F.lit(0)).cast("decimal(28,6)")
+    city = F.when(F.col("_used").isNull(), F.col("_city")).otherwise(F.col("hospital_city"))
+    return (flow.filter(kept).withColumn("daily_refill_tons", refill)
+            .select("date", "hospital_key", city.alias("hospital_city"), "hospital_name", "plant",
+                    used.alias("daily_consumption_tons"), "daily_refill_tons",
+                    (F.col("daily_refill_tons") - used).alias("net_change"), "storage_capacity", "min_refill_pct"))
 
 
-def running_inventory(net_flow: DataFrame, key: tuple[str, ...] = ("hospital_name",)) -> DataFrame:
+def running_inventory(net_flow: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Estimated tank level: full tank plus cumulative net flow, clamped.
 
     The clamp to [0, capacity] applies to the reported level only and is not
     fed back into the running sum, so overflow is banked and shortfall owed.
+    If the flow doesn't start with the tanks' first days, ``before`` tells what
+    those add up to (``hospital_name``, ``hospital_key``, ``net_change``).
     """
-    ledger = _ledger_order(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if before is not None:  # a row without a date comes first in its ledger
+        net_flow = net_flow.unionByName(before, allowMissingColumns=True)
     cap = F.col("storage_capacity")
-    level = cap + F.sum("net_change").over(ledger)
+    level = cap + F.sum("net_change").over(_ledger().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     clamped = F.when(cap.isNotNull(), F.least(F.greatest(level, F.lit(0)), cap))
-    return net_flow.withColumn("estimated_storage", clamped)
+    levels = net_flow.withColumn("estimated_storage", clamped)
+    return levels if before is None else levels.filter(F.col("date").isNotNull())
 
 
 def tier(storage: Column, capacity: Column, threshold: Column, unknown_level: str = "LOW",
@@ -99,7 +99,7 @@ def tier(storage: Column, capacity: Column, threshold: Column, unknown_level: st
     MEDIUM below a ``medium`` fill ratio, else LOW.
     """
     # Types narrow enough that products and comparisons keep every decimal place within 38 digits.
-    storage, threshold = storage.cast("decimal(24,6)"), threshold.cast("decimal(9,6)")
+    storage, threshold = storage.cast("decimal(24,6)"), threshold.cast("decimal(12,6)")
     hf = F.lit(str(high_factor)).cast("decimal(6,3)")
     med = F.lit(str(medium)).cast("decimal(18,6)")
     return (F.when(capacity.isNull() | storage.isNull(), F.lit(unknown_level))
@@ -126,20 +126,19 @@ def classify_risk(inventory: DataFrame, unknown_level: str = "LOW", high_factor:
     })
 
 
-def tank_ledger(fact_consumption: DataFrame, deliveries: DataFrame, hospitals_dim: DataFrame,
+def tank_ledger(days: DataFrame, deliveries: DataFrame, hospitals_dim: DataFrame,
                 unknown_level: str = "LOW", include_refill_only_days: bool = False,
                 high_factor: float = 2, medium: float = 0.5) -> DataFrame:
     """The classified ledger with exact decimal levels (see ``mart_dryout_risk``)."""
-    flow = daily_net_flow(fact_consumption, deliveries, hospitals_dim,
-                          include_refill_only_days=include_refill_only_days)
+    flow = daily_net_flow(days, deliveries, hospitals_dim, include_refill_only_days)
     return classify_risk(running_inventory(flow), unknown_level, high_factor, medium)
 
 
-def mart_dryout_risk(fact_consumption: DataFrame, deliveries: DataFrame,
+def mart_dryout_risk(days: DataFrame, deliveries: DataFrame,
                      hospitals_dim: DataFrame, unknown_level: str = "LOW",
                      include_refill_only_days: bool = False) -> DataFrame:
     """Daily tank ledger per hospital with fill ratio, risk tier and days to dry-out."""
-    return to_mart(tank_ledger(fact_consumption, deliveries, hospitals_dim, unknown_level,
+    return to_mart(tank_ledger(days, deliveries, hospitals_dim, unknown_level,
                                include_refill_only_days))
 
 
@@ -151,21 +150,25 @@ def to_mart(ledger: DataFrame) -> DataFrame:
                           for c in MART_COLUMNS])
 
 
-def _latest(order: list[Column], cols: list[str]) -> Column:
+# What decides between a hospital's rows: the greatest wins, NULL being least.
+SNAPSHOT_ORDER = ["date", "plant", "hospital_city", "risk_score", "storage_capacity", "min_refill_pct"]
+
+
+def _latest(order: list[str], cols: list[str]) -> Column:
     """Struct of ``cols`` from the row that is greatest by ``order`` (NULL least)."""
-    return F.max_by(F.struct(*cols), F.struct(*order))
+    return F.max_by(F.struct(*cols), F.struct(*[F.col(c).cast("double") if c in SNAPSHOT_ORDER[3:] else F.col(c) for c in order]))
 
 
 def latest_snapshot(risk: DataFrame) -> DataFrame:
     """Each hospital's most recent mart row, however old.
 
-    Ties on the date go to the greatest plant (NULL last), then to the later
-    ledger row. A grouped ``max_by`` reduces map-side, so a hospital with a
-    long history never gathers in one task.
+    Ties on the date go to the greatest plant (NULL last), then city, then to
+    the emptiest tank, so the mart and the ledger name the same row. A grouped
+    ``max_by`` reduces map-side, so a hospital with a long history never
+    gathers in one task.
     """
     rest = [c for c in risk.columns if c != "hospital_name"]
-    order = [F.col(c) for c in ("date", "plant", "hospital_city", "hospital_key") if c in risk.columns]
-    return (risk.groupBy("hospital_name").agg(_latest(order, rest).alias("_row"))
+    return (risk.groupBy("hospital_name").agg(_latest(SNAPSHOT_ORDER, rest).alias("_row"))
             .select(*[F.col("_row." + c).alias(c) if c != "hospital_name" else F.col(c)
                       for c in risk.columns]))
 
@@ -224,8 +227,7 @@ def trailing_days(df: DataFrame, days: int, as_of=None, per: tuple[str, ...] = (
 def risk_window_summary(risk: DataFrame, as_of="2024-12-31", days: int = 3) -> DataFrame:
     """Per hospital over the trailing window: latest fill, tier and days, lowest fill, mean use."""
     window = trailing_days(risk, days, as_of)
-    latest = _latest([F.col("date"), F.col("plant")],
-                     ["fill_pct", "risk_level", "days_to_dryout"])
+    latest = _latest(SNAPSHOT_ORDER, ["fill_pct", "risk_level", "days_to_dryout"])
     return (window.groupBy("hospital_city", "hospital_name")
             .agg(latest.alias("_l"), F.min("fill_pct").alias("min_fill_pct"),
                  F.avg("daily_consumption_tons").alias("avg_daily_consumption"))
@@ -281,58 +283,60 @@ def most_critical(risk: DataFrame, k: int = 5) -> DataFrame:
 def risk_evolution(risk: DataFrame, k: int = 5) -> DataFrame:
     """Full fill history of the k most critical hospitals.
 
-    The top-k side has at most k rows, a proven bound, so it is broadcast into
-    a semi-join and the mart is scanned once without a shuffle.
+    A hospital's history, bounded by the calendar, travels with its count of
+    CRITICAL days, so the mart is computed once for both.
     """
-    top = F.broadcast(most_critical(risk, k).select("hospital_name"))
-    return (risk.join(top, "hospital_name", "left_semi")
+    critical = F.count_if(F.col("risk_level") == "CRITICAL")
+    cols = ["date", "hospital_city", "plant", "fill_pct", "risk_level"]
+    return (risk.filter(F.col("hospital_name").isNotNull()).groupBy("hospital_name")
+            .agg(critical.alias("_days"), F.collect_list(F.struct(*cols)).alias("_history"))
+            .filter(F.col("_days") > 0).orderBy(F.col("_days").desc(), "hospital_name").limit(k)
+            .select("hospital_name", F.inline("_history"))
             .select("date", "hospital_city", "hospital_name", "plant", "fill_pct", "risk_level")
             .orderBy("hospital_name", "date", F.col("plant").asc_nulls_first()))
 
 
-def default_history_hospital(snapshot: DataFrame) -> DataFrame:
-    """One row: the emptiest CRITICAL hospital, else the first by name."""
-    crit = F.col("risk_level") == "CRITICAL"
-    return (snapshot.filter(F.col("hospital_name").isNotNull())
-            .orderBy(F.when(crit, 0).otherwise(1), F.when(crit, F.col("fill_pct")).asc_nulls_last(),
-                     F.col("hospital_name")).limit(1).select("hospital_name"))
-
-
-def hospital_history(risk: DataFrame, deliveries: DataFrame, snapshot: DataFrame,
-                     hospital: str | None = None) -> DataFrame:
+def hospital_history(risk: DataFrame, deliveries: DataFrame, hospital: str | None = None) -> DataFrame:
     """One hospital's daily fill with its deliveries, delivery-only days included.
 
-    The chosen hospital is a one-row frame (a proven bound), broadcast into
-    semi-joins, so the mart is computed once in the same plan as the pick.
+    By default the hospital whose latest row is CRITICAL with the lowest fill,
+    else the first by name. Its history, bounded by the calendar, travels with
+    its latest row, so the mart is computed once.
     """
+    name = F.col("hospital_name")
+    row = F.struct("date", F.lit(True).alias("mart"), "plant", "hospital_city", "fill_pct", "risk_level",
+                   F.lit(None).cast("decimal(38,6)").alias("refill_tons"))
+    drop = F.struct("date", F.lit(False).alias("mart"), *[F.lit(None).cast("string").alias(c) for c in ("plant", "hospital_city")],
+                    F.lit(None).cast("double").alias("fill_pct"), F.lit(None).cast("string").alias("risk_level"),
+                    F.col("daily_refill_tons").cast("decimal(38,6)").alias("refill_tons"))
+    drops = daily_refills(deliveries)
     if hospital is not None:
-        pick = risk.sparkSession.createDataFrame([(hospital,)], "hospital_name string")
+        events = (risk.filter(name == hospital).select("hospital_name", F.inline(F.array(row)))
+                  .unionByName(drops.filter(name == hospital).select("hospital_name", F.inline(F.array(drop)))))
     else:
-        pick = default_history_hospital(snapshot)
-    pick = F.broadcast(pick)
-    fills = (risk.join(pick, "hospital_name", "left_semi").groupBy("hospital_name", "date")
-             .agg(_latest([F.col("plant"), F.col("hospital_city")], ["fill_pct", "risk_level"])
-                  .alias("_l"))
-             .select(F.col("hospital_name").alias("_fill_name"), F.col("date").alias("_fill_date"),
-                     F.col("_l.fill_pct").alias("fill_pct"), F.col("_l.risk_level").alias("risk_level")))
-    drops = (deliveries.join(pick, "hospital_name", "left_semi").groupBy("hospital_name", "date")
-             .agg(F.sum("refill_tons").cast("double").alias("refill_tons")))
-    joined = fills.join(drops, (fills["_fill_name"] == drops["hospital_name"])
-                        & (fills["_fill_date"] == drops["date"]), "full_outer")
-    return (joined.select(F.coalesce("_fill_name", "hospital_name").alias("hospital_name"),
-                          F.coalesce("_fill_date", "date").alias("date"),
-                          "fill_pct", "risk_level", "refill_tons")
+        hospitals = risk.filter(name.isNotNull()).groupBy("hospital_name").agg(
+            _latest(SNAPSHOT_ORDER, ["fill_pct", "risk_level"]).alias("_now"), F.collect_list(row).alias("_rows"))
+        critical = F.col("_now.risk_level") == "CRITICAL"
+        pick = hospitals.orderBy(F.when(critical, 0).otherwise(1), F.when(critical, F.col("_now.fill_pct")).asc_nulls_last(), name).limit(1)
+        by_name = drops.groupBy("hospital_name").agg(F.collect_list(drop).alias("_drops"))
+        events = (pick.join(by_name, "hospital_name", "left")
+                  .select("hospital_name", F.inline(F.concat("_rows", F.coalesce("_drops", F.array().cast(by_name.schema["_drops"].dataType))))))
+    last = F.max_by(F.struct("fill_pct", "risk_level"), F.struct("mart", "plant", "hospital_city", -F.col("fill_pct")))
+    return (events.groupBy("hospital_name", "date").agg(last.alias("_l"), F.sum("refill_tons").cast("double").alias("refill_tons"))
+            .select("hospital_name", "date", F.col("_l.fill_pct").alias("fill_pct"), F.col("_l.risk_level").alias("risk_level"), "refill_tons")
             .orderBy("date"))
 
 
+def _at_threshold() -> Column:
+    """Whether a ledger row is at or below its refill threshold, in types that keep every decimal place."""
+    threshold = F.col("storage_capacity") * F.col("min_refill_pct").cast("decimal(12,6)")
+    return F.col("estimated_storage").cast("decimal(24,6)") <= threshold
+
+
 def refill_triggers(ledger: DataFrame) -> DataFrame:
     """Ledger rows at or below the refill threshold, compared in exact decimals."""
-    s, c, t = F.col("estimated_storage"), F.col("storage_capacity"), F.col("min_refill_pct")
-    return (ledger.filter(s <= c * t)
-            .select("date", "hospital_city", "hospital_name", "plant",
-                    s.cast("double").alias("estimated_storage"),
-                    c.cast("double").alias("storage_capacity"),
-                    t.cast("double").alias("min_refill_pct"), "risk_level"))
+    amounts = [F.col(c).cast("double").alias(c) for c in ("estimated_storage", "storage_capacity", "min_refill_pct")]
+    return ledger.filter(_at_threshold()).select("date", "hospital_city", "hospital_name", "plant", *amounts, "risk_level")
 
 
 # Refill deadline each tier calls for: tier, action text, hours (NULL = normal schedule).
@@ -366,8 +370,7 @@ def refill_lead_times(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     most two rows per calendar day. A trigger with no later delivery gets
     NULL lead time.
     """
-    s, c, t = F.col("estimated_storage"), F.col("storage_capacity"), F.col("min_refill_pct")
-    triggers = (ledger.filter(F.col("hospital_name").isNotNull() & (s <= c * t))
+    triggers = (ledger.filter(F.col("hospital_name").isNotNull() & _at_threshold())
                 .select("hospital_name", "date").distinct()
                 .select("hospital_name", "date", F.lit(True).alias("_trigger"),
                         F.lit(None).cast("date").alias("_delivery")))

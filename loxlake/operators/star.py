@@ -146,6 +146,21 @@ def fact_consumption(consumption: DataFrame, hospitals_dim: DataFrame) -> DataFr
                     "hospital_city", "hospital_name", "daily_consumption_tons"))
 
 
+def hospital_demand(consumption: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Daily totals per hospital name as ``fact_consumption`` adds up to, without its keys.
+
+    A name listed under several cities counts once for each of them, as its
+    fact rows repeat; counting its cities spares the join of those rows.
+    """
+    cities = (collapse_master(hospitals.select("hospital_city", "hospital_name", F.lit(1).alias("_one")),
+                              ["hospital_city", "hospital_name"])
+              .groupBy("hospital_name").agg(F.count(F.lit(1)).cast("decimal(9,0)").alias("_times")))
+    daily = (consumption.groupBy("hospital_name", "date")
+             .agg(F.sum("consumption_tons").cast("decimal(28,6)").alias("_tons")))
+    tons = F.col("_tons") * F.coalesce("_times", F.lit(1).cast("decimal(9,0)"))
+    return daily.join(cities, "hospital_name", "left").select("hospital_name", "date", tons.alias("daily_consumption_tons"))
+
+
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Sorted distinct non-NULL values of one column, for filter choices."""
     return df.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col)

@@ -99,7 +99,11 @@ class SupplyModel:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return risk.tank_ledger(self.fact_consumption, self.deliveries, self.dim_hospital)
+        return risk.tank_ledger(star.daily_consumption(self.consumption), self.deliveries, self.dim_hospital)
+
+    @cached_property
+    def demand(self) -> DataFrame:
+        return star.hospital_demand(self.consumption, self.hospitals)
 
     @cached_property
     def risk(self) -> DataFrame:

@@ -133,15 +133,15 @@ refills AS (
   SELECT date, hospital_name, sum(refill_tons) AS refill FROM silver_deliveries GROUP BY ALL),
 flow AS (
   SELECT f.*, h.storage_capacity AS cap, h.min_refill_pct AS pct,
-         CASE WHEN row_number() OVER (PARTITION BY f.hospital_name, f.date
-                  ORDER BY f.plant NULLS FIRST, f.hospital_city NULLS FIRST, f.hospital_key NULLS FIRST) = 1
+         CASE WHEN row_number() OVER (PARTITION BY f.hospital_name, f.hospital_key, f.date
+                  ORDER BY f.plant NULLS FIRST, f.hospital_city NULLS FIRST) = 1
               THEN coalesce(r.refill, 0) ELSE 0 END AS refill
   FROM fact_consumption f LEFT JOIN dim_hospital h ON f.hospital_key = h.hospital_key
   LEFT JOIN refills r ON r.date = f.date AND r.hospital_name = f.hospital_name),
 levels AS (
   SELECT *, refill - daily_consumption_tons AS net,
-         cap + sum(refill - daily_consumption_tons) OVER (PARTITION BY hospital_name
-             ORDER BY date, plant NULLS FIRST, hospital_city NULLS FIRST, hospital_key NULLS FIRST
+         cap + sum(refill - daily_consumption_tons) OVER (PARTITION BY hospital_name, hospital_key
+             ORDER BY date, plant NULLS FIRST, hospital_city NULLS FIRST
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS raw_level
   FROM flow),
 ledger AS (
@@ -167,7 +167,8 @@ mart_dryout_risk AS (
   FROM ledger),
 latest_risk_snapshot AS (
   SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY hospital_name
-      ORDER BY date DESC, plant DESC NULLS LAST, hospital_city DESC NULLS LAST) AS rn
+      ORDER BY date DESC, plant DESC NULLS LAST, hospital_city DESC NULLS LAST, risk_score DESC NULLS LAST,
+               storage_capacity DESC NULLS LAST, min_refill_pct DESC NULLS LAST) AS rn
       FROM mart_dryout_risk) WHERE rn = 1),
 monthly_cost AS (
   SELECT strftime(p.date, '%Y-%m') AS year_month, p.plant, sum(p.production_tons) AS tons,

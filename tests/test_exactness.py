@@ -5,7 +5,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from loxlake.operators.audit import consumption_outliers
-from loxlake.operators.risk import tier
+from loxlake.operators.finance import tariff_audit
+from loxlake.operators.maintenance import plant_outage_impact
+from loxlake.operators.risk import refill_triggers, tier
 from loxlake.plans import jobs
 from loxlake.sources.tables import read_back, write_table
 from loxlake.streaming import telemetry
@@ -45,3 +47,27 @@ def test_a_stream_that_ended_before_does_not_stop_new_ones(spark):
     other.stop()
     telemetry.run_until_any_stops(spark, [query, other])
     assert not query.isActive
+
+
+def test_refill_threshold_keeps_the_seventh_decimal(spark):
+    row = (None, "c", "h", "p", Decimal("1.266888"), Decimal("10.1270000"), Decimal("0.1251"), "HIGH")  # threshold 1.2668877
+    ledger = spark.createDataFrame([row], "date date, hospital_city string, hospital_name string, plant string, "
+                                   "estimated_storage decimal(38,6), storage_capacity decimal(18,6), min_refill_pct decimal(18,6), risk_level string")
+    assert refill_triggers(ledger).collect() == []
+
+
+def test_tariff_keeps_nine_decimals(spark):
+    truck = ("t", "p", Decimal("12.345678"), Decimal("1"), Decimal("0.441232"), Decimal("5447.3"), Decimal("5448.3"))
+    trucks = spark.createDataFrame([truck], "truck string, plant string, max_capacity_tons decimal(18,6), flat_delivery_fare decimal(18,6), "
+                                   "variable_rate decimal(18,6), variable_cost_at_max decimal(18,6), total_cost_at_max decimal(18,6)")
+    exact = Decimal("12.345678") * 1000 * Decimal("0.441232")
+    row = tariff_audit(trucks).first()
+    assert row.expected_variable == float(exact) and row.variable_diff == float(Decimal("5447.3") - exact)
+
+
+def test_equal_thirds_cover_each_other(spark):
+    status = spark.createDataFrame([("A", "Z", None), ("B", "Z", None)], "plant string, zone string, next_due date")
+    production = spark.createDataFrame([("B", Decimal(x)) for x in (3, 3, 4)], "plant string, production_tons decimal(18,6)")
+    days = spark.sql("SELECT 'A' AS plant, date_add(DATE '2024-01-01', CAST(id AS INT)) AS date, CAST(IF(id = 0, 10, 0) AS DECIMAL(18,6)) AS consumption_tons FROM range(3)")
+    covered = {r.plant: r.covered for r in plant_outage_impact(status, production, days).collect()}
+    assert covered == {"A": True, "B": False}

@@ -95,3 +95,31 @@ def test_tier_parameters(spark):
     assert m.risk.collect()[0]["risk_level"] == "HIGH"
     strict = risk.tank_ledger(m.fact_consumption, m.deliveries, m.dim_hospital, high_factor=1)
     assert strict.collect()[0]["risk_level"] == "MEDIUM"
+
+
+def test_hospitals_that_share_a_name_keep_a_ledger_each(spark, scratch):
+    # One name, two cities: a tank of 10 t and one of 100 t use 1 t a day, and the name gets 0.5 t on day 2.
+    from loxlake.operators import fleet, risk
+    from loxlake.plans import jobs
+    days = [(f"0{day}/01/2024", "P", "A", "H", "1") for day in (1, 2)]
+    feeds = raw_feeds(spark, hospitals=[("A", "H", "10", "90%", "1"), ("B", "H", "100", "99%", "1")], consumption=days,
+                      deliveries=[("02/01/2024 08:00", "T", "A", "H", "0,5", "1", "1", "2", None)])
+    m = SupplyModel(spark, feeds)
+    expected = [(1, 9.0), (1, 99.0), (2, 8.5), (2, 98.5)]
+    assert sorted((r["date"].day, r["estimated_storage"]) for r in m.risk.collect()) == expected
+    from_facts = risk.mart_dryout_risk(m.fact_consumption, m.deliveries, m.dim_hospital)
+    assert sorted((r["date"].day, r["estimated_storage"]) for r in from_facts.collect()) == expected
+    latest = m.snapshot.collect()
+    plan = fleet.refill_dispatch_plan(risk.latest_snapshot(m.ledger), m.dim_truck).collect()
+    assert [r["estimated_storage"] for r in latest] == [8.5] and [r["refill_tons"] for r in plan] == [1.5]
+    jobs.refresh_lakehouse(spark, feeds, scratch)
+    stored = spark.read.parquet(f"{scratch}/gold/mart_dryout_risk")
+    assert sorted((r["date"].day, r["estimated_storage"]) for r in stored.collect()) == expected
+
+
+def test_history_of_a_named_hospital(model, spark):
+    from loxlake.operators.risk import hospital_history
+    default, named = (hospital_history(model.risk, model.deliveries, x).collect() for x in (None, "Doce De Octubre"))
+    assert default == named
+    assert [(r["date"].day, r["refill_tons"]) for r in named] == [(1, 3.0), (2, None), (3, None), (4, None), (5, None), (6, 5.0), (7, 3.0)]
+    assert hospital_history(model.risk, model.deliveries, "Nobody").collect() == []

@@ -1,4 +1,4 @@
-"""Physical plans: no Python evaluation, one exchange into the ledger window,
+"""Physical plans: no Python evaluation, one exchange of the ledger's rows,
 bounded broadcasts, and parsing reached through a single projection."""
 
 import os
@@ -30,14 +30,40 @@ def test_no_python_evaluation(spark, folder, name):
         assert node not in plan
 
 
-def test_ledger_window_follows_one_exchange_by_hospital(spark, folder):
-    df = reports.mart_dryout_risk(spark, folder)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    window_at = plan.index("Window [sum(net_change")
-    below = plan[window_at:]
-    first_exchange = below.index("Exchange")
-    assert "hashpartitioning(hospital_name" in below[first_exchange:first_exchange + 80]
-    assert below[:first_exchange].count("Window") == 2
+@pytest.fixture()
+def no_broadcast(spark):
+    """Plans as they are when every table is too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _exchanges_above(plan: str, node: str) -> int:
+    """Exchanges between the top of a plan and the first line with ``node``, along that line's own branch."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if node in line)
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-*("))
+
+    count, level = 0, depth(lines[at])
+    for line in reversed(lines[:at]):
+        if line.strip() and depth(line) < level:
+            level = depth(line)
+            count += "Exchange" in line
+    return count
+
+
+def test_daily_totals_cross_the_network_once(spark, folder, no_broadcast):
+    plan = _plan(reports.mart_dryout_risk(spark, folder))
+    assert _exchanges_above(plan, "HashAggregate(keys=[date#") == 1
+    assert "BroadcastHashJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["risk_evolution", "hospital_history"])
+def test_one_ledger_in_a_plan(spark, folder, name, no_broadcast):
+    assert _plan(getattr(reports, name)(spark, folder)).count("Window [sum(net_change") == 1
 
 
 def test_feed_scans_read_only_needed_columns(spark, folder):
