@@ -16,6 +16,8 @@ from loxlake.functions.parsing import (
     clean_name, day_first_timestamp, locale_number, percent_fraction, strip_blanks,
 )
 
+# Columns that tell which load a row came with; Silver and the quarantine keep those that a feed has.
+LINEAGE = ["_batch_id", "_ingested_at"]
 # Values each timestamped feed needs, in the order a rejected row is blamed.
 REQUIRED = {
     "production": ["date"],
@@ -66,7 +68,8 @@ def parse_then_filter(raw: DataFrame, required: dict[str, Column], checked: list
     row = F.struct(*[expr.alias(tagged[name]) for name, expr in required.items()])
     parsed = raw.select("*", F.inline(F.array(row)))
     kept = parsed.filter(reduce(lambda a, b: a & b, [F.col(tagged[c]).isNotNull() for c in checked]))
-    return kept.select(*[F.col(tagged[c]).alias(c) if c in tagged else others[c].alias(c) for c in order])
+    return kept.select(*[F.col(tagged[c]).alias(c) if c in tagged else others[c].alias(c) for c in order],
+                       *[c for c in LINEAGE if c in raw.columns])
 
 
 def _production_parts() -> tuple[dict[str, Column], dict[str, Column]]:
@@ -195,6 +198,19 @@ def quarantine(raw: DataFrame, feed: str) -> DataFrame:
             .filter(F.col("missing_column").isNotNull()))
 
 
+def quarantined_rows(quarantined: DataFrame) -> DataFrame:
+    """Rejected rows of all timestamped feeds in one layout, as delivered, with the load they came from.
+
+    ``quarantined`` holds rows of ``quarantine`` for Bronze feeds; columns that a feed lacks are NULL.
+    """
+    feed = F.col("feed")
+    raw_tons = (F.when(feed == "production", F.col("production_tons")).when(feed == "deliveries", F.col("refill_tons"))
+                .otherwise(F.col("consumption_tons")))
+    return quarantined.select("feed", "missing_column", F.col("date").alias("raw_date"), "plant", "truck", "hospital_city",
+                              "hospital_name", raw_tons.alias("raw_tons"), F.col("_batch_id").alias("batch_id"),
+                              F.col("_ingested_at").alias("ingested_at"))
+
+
 def rejected_feed_rows(raw_production: DataFrame, raw_deliveries: DataFrame,
                        raw_consumption: DataFrame) -> DataFrame:
     """Count rows Silver drops, per feed and first missing required column."""

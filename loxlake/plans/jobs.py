@@ -67,8 +67,8 @@ def silver_frames(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def quarantine_frame(raw: dict[str, DataFrame]) -> DataFrame:
-    """Rejected raw rows of the three timestamped feeds, with feed and blamed column."""
-    parts = [cleanse.quarantine(raw[feed].select(*FEEDS[feed][1]), feed)
+    """Rejected raw rows of the three timestamped feeds, with feed, blamed column and, from Bronze, their load."""
+    parts = [cleanse.quarantine(raw[feed].select(*FEEDS[feed][1], *[c for c in cleanse.LINEAGE if c in raw[feed].columns]), feed)
              for feed in cleanse.REQUIRED]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
@@ -80,6 +80,15 @@ def build_silver_layer(spark: SparkSession, raw: dict[str, DataFrame], silver_ro
     return table_counts(written)
 
 
+def trace_rejected_rows(spark: SparkSession, feeds: dict[str, DataFrame], root: str, batch_id: str | None = None,
+                        ingested_at: datetime | None = None) -> DataFrame:
+    """Land the feeds, build Silver, and list what it rejected, with raw values and load."""
+    ingest_bronze_feeds(spark, feeds, _path(root, "bronze"), batch_id, ingested_at)
+    landed = {name: spark.read.parquet(layer_path(root, "bronze", name)) for name in FEEDS}
+    build_silver_layer(spark, landed, _path(root, "silver"))
+    return cleanse.quarantined_rows(read_back(spark, layer_path(root, "silver", QUARANTINE), quarantine_frame(landed)))
+
+
 def read_silver(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
     """Scan the Silver tables written by ``build_silver_layer``, columns in Silver order."""
     return {name: read_back(spark, _path(silver_root, name), like)

@@ -150,7 +150,7 @@ def risk_evolution(spark, folder):
 
 def hospital_history(spark, folder, hospital=None):
     m = _model(spark, folder)
-    return risk.hospital_history(m.risk, m.deliveries, m.snapshot, hospital)
+    return risk.hospital_history(m.risk, m.deliveries, hospital)
 
 
 def refill_triggers(spark, folder):
@@ -182,7 +182,7 @@ def refill_actions(spark, folder):
 
 
 def distinct_cities(spark, folder):
-    return star.distinct_values(_model(spark, folder).risk, "hospital_city")
+    return star.distinct_values(_model(spark, folder).consumption, "hospital_city")
 
 
 def distinct_plants(spark, folder):
@@ -316,20 +316,20 @@ def demand_surges(spark, folder, factor=1.5, days=28):
 
 
 def daily_demand(spark, folder):
-    return forecast.daily_demand(_model(spark, folder).fact_consumption)
+    return forecast.daily_demand(_model(spark, folder).demand)
 
 
 def demand_trend(spark, folder):
-    return forecast.demand_trend(forecast.daily_demand(_model(spark, folder).fact_consumption))
+    return forecast.demand_trend(forecast.daily_demand(_model(spark, folder).demand))
 
 
 def demand_forecast(spark, folder):
-    demand = forecast.daily_demand(_model(spark, folder).fact_consumption)
+    demand = forecast.daily_demand(_model(spark, folder).demand)
     return forecast.demand_forecast(demand, 548, 0.1)
 
 
 def _growth(m: SupplyModel) -> DataFrame:
-    demand = forecast.daily_demand(m.fact_consumption)
+    demand = forecast.daily_demand(m.demand)
     return forecast.demand_growth(demand, forecast.demand_forecast(demand, 548, 0.1), 30)
 
 
@@ -343,11 +343,11 @@ def capacity_scenarios(spark, folder):
 
 
 def hospital_demand_trends(spark, folder):
-    return forecast.hospital_demand_trends(_model(spark, folder).fact_consumption)
+    return forecast.hospital_demand_trends(_model(spark, folder).demand)
 
 
 def hospital_demand_growth(spark, folder):
-    return forecast.hospital_demand_growth(_model(spark, folder).fact_consumption, 548, 30)
+    return forecast.hospital_demand_growth(_model(spark, folder).demand, 548, 30)
 
 
 # Audits
@@ -413,6 +413,11 @@ def build_silver_layer(spark, folder):
     return jobs.build_silver_layer(spark, read_feeds(spark, folder), fresh_folder(spark, "silver"))
 
 
+def quarantined_rows(spark, folder):
+    use_job_settings(spark)
+    return jobs.trace_rejected_rows(spark, read_feeds(spark, folder), fresh_folder(spark, "quarantine"))
+
+
 def build_gold_layer(spark, folder):
     silver = _model(spark, folder).silver
     return jobs.build_gold_layer(spark, silver, fresh_folder(spark, "gold"))

@@ -52,3 +52,18 @@ def test_reports_over_stored_lakehouse_match_reports_over_feeds(spark, scratch):
          finance.mart_financial(stored.fact_production, stored.fact_delivery, stored.dim_plant,
                                 stored.dim_truck))
     same(live.consumption, stored.consumption)
+
+
+def test_rejected_rows_keep_their_text_and_load(spark, scratch):
+    import datetime as dt
+    from tests.helpers import raw_feeds
+    feeds = raw_feeds(spark, production=[(" 31/02/2024 10:00", " norte ", "1", "2", ""), ("01/01/2024 10:00", "Norte", "1", "2", None)],
+                      deliveries=[("01/01/2024 10:00", "T", "A", None, "n/a", "1", "1", "2", "")] * 2, consumption=[("", "P", "A", "H", "")])
+    found = jobs.trace_rejected_rows(spark, feeds, scratch, "b7", dt.datetime(2025, 1, 1)).collect()
+    load = ("b7", dt.datetime(2025, 1, 1))
+    assert sorted(map(tuple, found), key=str) == sorted([
+        ("production", "date", " 31/02/2024 10:00", " norte ", None, None, None, "1", *load),
+        *[("deliveries", "refill_tons", "01/01/2024 10:00", None, "T", "A", None, "n/a", *load)] * 2,
+        ("consumption", "date", "", "P", None, "A", "H", "", *load)], key=str)
+    for name in ("production", "deliveries", "consumption"):
+        assert {r._batch_id for r in spark.read.parquet(f"{scratch}/silver/{name}").collect()} <= {"b7"}
