@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Links that one task handles at least; a small graph would else leave little but empty files on every disk.
+TASK_LINKS = 100_000
+
+
 def _nearest(pairs: DataFrame) -> DataFrame:
     """For each node ``a``, the smallest of itself and its neighbours ``b``."""
     return pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -23,16 +27,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = edges.checkpoint()
-    before = None
+    before, tasks = None, edges.count() // TASK_LINKS + 1
+    edges = edges.coalesce(tasks)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b").distinct()
+        large = large.where("a <> b").coalesce(tasks).distinct().coalesce(tasks)
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a")
+        low = low.coalesce(tasks)
+        small = large.join(low, "a").coalesce(tasks)
         edges = (small.select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(low.select("a", F.col("low").alias("b")))
-                 .where("a <> b").distinct().checkpoint())
+                 .where("a <> b").distinct().coalesce(tasks).checkpoint())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return _stars(edges)
