@@ -26,7 +26,12 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_key`` that no other row has; stored, so that it stays the same."""
+    """The documents with a ``row_key`` that no other row has.
+
+    That is the id, unless ids repeat or are missing; then the rows are numbered and stored, so that numbers stay.
+    """
+    if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count():
+        return docs.withColumn("row_key", F.col("doc_id"))
     place = fresh_folder(spark, "corpus-pipeline")
     docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(place)
     return spark.read.parquet(place)
@@ -56,7 +61,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark; all documents stay."""
-    return redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    redacted = redact_secrets(docs)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
