@@ -9,7 +9,7 @@ shingles in any fixed order. Pivots then work inside these regions, where docume
 1. Count shingles over the whole corpus in a table of fixed size; it only sets the order.
 2. Each distinct shingle set enters the regions of its first, rarest shingles, as many as
    the threshold requires, with the largest partner size that each still allows.
-3. In each region one member is the pivot; all others are compared with it.
+3. In each region one member is the pivot; each of the others is compared with the first pivot of its regions.
 4. Members in the pivot's component are settled. Only pairs with a member outside it are
    compared, and only within the windows that the sizes and places allow; while pivots still
    link documents and many pairs are open, other pivots come first.
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from loxlake.llm.graph import connected_components
 from loxlake.llm.hashing import SHINGLE_WORDS, mix, shingle_set, word_hashes
-from loxlake.llm.tables import text_rows
+from loxlake.llm.tables import stored, text_rows
 
 #: Counters that order shingles from rare to frequent; their number only affects speed.
 COUNTERS = 1 << 20
@@ -139,7 +139,8 @@ def _within(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> Dat
             yield batch.loc[keep, ["a", "b"]]
 
     pairs = pairs.checkpoint()
-    chosen = _chosen(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()).checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    chosen = stored(_chosen(texts, wanted), "compared-texts")  # takes less room than a checkpoint
     return (pairs.join(chosen.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(chosen.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long"))
@@ -190,7 +191,10 @@ def _components(texts: DataFrame, percent: int, words: int) -> tuple[DataFrame,
         pivots = (members.where(small).groupBy("shingle").agg(F.min(F.struct(chance, "node", "n", "reach", "component"))
                                                               .alias("pivot")).select("shingle", "pivot.*"))
         pivots = pivots.select("shingle", "node", "n", "reach", "component")
-        near = _pairs(pivots, members, percent).unionByName(_pairs(members.where(small), pivots, percent)).distinct()
+        near = (_pairs(pivots, members, percent).toDF("pivot", "member")
+                .unionByName(_pairs(members.where(small), pivots, percent).toDF("member", "pivot"))
+                .groupBy("member").agg(F.min(F.struct(F.xxhash64("pivot", F.lit(turn)), "pivot")).alias("first"))
+                .select(F.col("member").alias("a"), F.col("first.pivot").alias("b")))
         links = links.unionByName(_within(near, texts, percent, words)).checkpoint()
         members = _labelled(members, links).checkpoint()
         main = members.join(pivots.select("shingle", F.col("node").alias("pivot")), "shingle")
