@@ -81,6 +81,25 @@ def maintenance_conflicts(timeline: DataFrame, calendar: DataFrame, gap_days: in
         gap.cast("int").alias("gap"))
 
 
+def shutdown_plan(status: DataFrame, as_of="2026-06-05", gap_days: int = 60) -> DataFrame:
+    """Each plant's next shutdown at the earliest date that keeps its zone's plants ``gap_days`` apart.
+
+    The plants of a zone go one after another, in order of their due dates, then names; a plant without
+    a zone is alone. Counted from the time that all earlier plants of the zone take together, gaps
+    included, a plant starts at the latest such date of itself and those before it, which is a running
+    maximum over running sums.
+    """
+    epoch = F.lit("1970-01-01").cast("date")
+    due = F.datediff(F.greatest("next_due", F.lit(as_of).cast("date")), epoch)
+    order = Window.partitionBy("zone", F.when(F.col("zone").isNull(), F.col("plant"))).orderBy("next_due", "plant")
+    earlier = F.coalesce(F.sum(F.col("duration_days") + gap_days).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    latest = F.max(due - F.col("_earlier")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    start = F.date_add(epoch, (F.col("_earlier") + F.col("_latest")).cast("int"))
+    return (status.withColumn("_earlier", earlier).withColumn("_latest", latest).withColumn("planned_start", start)
+            .select("plant", "zone", "next_due", "planned_start", F.date_add("planned_start", F.col("duration_days")).alias("planned_end"),
+                    F.datediff("planned_start", "next_due").cast("int").alias("delay_days")))
+
+
 def plant_outage_impact(status: DataFrame, production: DataFrame, consumption: DataFrame) -> DataFrame:
     """Whether the other plants of a plant's supply zone could carry the zone's demand without it.
 

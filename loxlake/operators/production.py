@@ -147,3 +147,22 @@ def plant_efficiency(fact_production: DataFrame, plants_dim: DataFrame) -> DataF
         ratio(F.col("avg_stored_tons"), F.col("max_storage")).alias("storage_utilisation"),
         ratio(F.col("avg_production_tons"), F.col("max_daily_prod")).alias("production_ratio"),
         ratio(total_cost, tons).alias("cost_per_ton"))
+
+
+def oxygen_balance(production: DataFrame, deliveries: DataFrame, trucks_dim: DataFrame, consumption: DataFrame) -> DataFrame:
+    """Tons produced, dispatched, delivered and consumed per month and plant, and what lies between them.
+
+    A delivery counts for its truck's home plant, or for none if the truck is unknown. Each feed is summed
+    before they meet, deliveries by truck first, and the sums are stacked, so no month or plant is lost.
+    """
+    month = F.date_format("date", "yyyy-MM").alias("year_month")
+    made = production.groupBy(month, "plant").agg(F.sum("production_tons").alias("produced_tons"), F.sum("delivered_tons").alias("dispatched_tons"))
+    drops = deliveries.groupBy(month, "truck").agg(F.sum("refill_tons").alias("delivered_tons"))
+    drops = drops.join(trucks_dim.select("truck", "plant"), "truck", "left").drop("truck")
+    used = consumption.groupBy(month, "plant").agg(F.sum("consumption_tons").alias("consumed_tons"))
+    steps = ["produced_tons", "dispatched_tons", "delivered_tons", "consumed_tons"]
+    total = (made.unionByName(drops, allowMissingColumns=True).unionByName(used, allowMissingColumns=True)
+             .groupBy("year_month", "plant").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in steps]))
+    return total.select("year_month", "plant", *[F.col(c).cast("double").alias(c) for c in steps],
+                        (F.col("dispatched_tons") - F.col("delivered_tons")).cast("double").alias("transit_difference"),
+                        (F.col("delivered_tons") - F.col("consumed_tons")).cast("double").alias("hospital_stock_change"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loxlake.operators import (
-    audit, cleanse, finance, fleet, forecast, maintenance, production, risk, star,
+    audit, cleanse, finance, fleet, forecast, maintenance, production, risk, star, tanks,
 )
 from loxlake.plans import jobs
 from loxlake.plans.model import StoredModel, SupplyModel
@@ -124,12 +124,12 @@ def risk_headline(spark, folder):
     return risk.risk_headline(_model(spark, folder).risk)
 
 
-def risk_window_summary(spark, folder):
-    return risk.risk_window_summary(_model(spark, folder).risk, AS_OF_FACTS, 3)
+def risk_window_summary(spark, folder, as_of=AS_OF_FACTS, days=3):
+    return risk.risk_window_summary(_model(spark, folder).risk, as_of, days)
 
 
-def lowest_fill_hospitals(spark, folder):
-    return risk.lowest_fill(risk.risk_window_summary(_model(spark, folder).risk, AS_OF_FACTS, 3), 10)
+def lowest_fill_hospitals(spark, folder, as_of=AS_OF_FACTS, days=3, k=10):
+    return risk.lowest_fill(risk.risk_window_summary(_model(spark, folder).risk, as_of, days), k)
 
 
 def active_alerts(spark, folder):
@@ -140,12 +140,12 @@ def critical_alerts(spark, folder):
     return risk.critical_alerts(_model(spark, folder).snapshot)
 
 
-def most_critical_hospitals(spark, folder):
-    return risk.most_critical(_model(spark, folder).risk, 5)
+def most_critical_hospitals(spark, folder, k=5):
+    return risk.most_critical(_model(spark, folder).risk, k)
 
 
-def risk_evolution(spark, folder):
-    return risk.risk_evolution(_model(spark, folder).risk, 5)
+def risk_evolution(spark, folder, k=5):
+    return risk.risk_evolution(_model(spark, folder).risk, k)
 
 
 def hospital_history(spark, folder, hospital=None):
@@ -157,6 +157,15 @@ def refill_triggers(spark, folder):
     return risk.refill_triggers(_model(spark, folder).ledger)
 
 
+def physical_tank_levels(spark, folder):
+    m = _model(spark, folder)
+    return tanks.physical_tank_levels(m.consumption, m.deliveries, m.dim_hospital)
+
+
+def critical_episodes(spark, folder):
+    return tanks.critical_episodes(_model(spark, folder).risk)
+
+
 def refill_lead_times(spark, folder):
     m = _model(spark, folder)
     return risk.refill_lead_times(m.ledger, m.deliveries)
@@ -190,16 +199,16 @@ def distinct_plants(spark, folder):
 
 
 # Production
-def production_summary(spark, folder):
-    return production.production_summary(_model(spark, folder).fact_production, AS_OF_FACTS, 30)
+def production_summary(spark, folder, as_of=AS_OF_FACTS, days=30):
+    return production.production_summary(_model(spark, folder).fact_production, as_of, days)
 
 
-def plant_status(spark, folder):
-    return production.plant_status(_model(spark, folder).fact_production, 30)
+def plant_status(spark, folder, days=30):
+    return production.plant_status(_model(spark, folder).fact_production, days)
 
 
-def plant_kpis(spark, folder):
-    return production.plant_kpis(_model(spark, folder).fact_production, 30)
+def plant_kpis(spark, folder, days=30):
+    return production.plant_kpis(_model(spark, folder).fact_production, days)
 
 
 def monthly_output(spark, folder):
@@ -236,6 +245,11 @@ def plant_efficiency(spark, folder):
     return production.plant_efficiency(m.fact_production, m.dim_plant)
 
 
+def oxygen_balance(spark, folder):
+    m = _model(spark, folder)
+    return production.oxygen_balance(m.production, m.deliveries, m.dim_truck, m.consumption)
+
+
 # Finance
 def _financial(m: SupplyModel) -> DataFrame:
     return finance.mart_financial(m.fact_production, m.fact_delivery, m.dim_plant, m.dim_truck)
@@ -253,16 +267,16 @@ def financial_by_plant(spark, folder):
     return finance.financial_by_plant(_financial(_model(spark, folder)))
 
 
-def recent_months(spark, folder):
-    return finance.recent_months(_financial(_model(spark, folder)), 3)
+def recent_months(spark, folder, months=3):
+    return finance.recent_months(_financial(_model(spark, folder)), months)
 
 
-def recent_financial_by_month(spark, folder):
-    return finance.recent_financial_by_month(_financial(_model(spark, folder)), 3)
+def recent_financial_by_month(spark, folder, months=3):
+    return finance.recent_financial_by_month(_financial(_model(spark, folder)), months)
 
 
-def recent_financial_by_plant(spark, folder):
-    return finance.recent_financial_by_plant(_financial(_model(spark, folder)), 3)
+def recent_financial_by_plant(spark, folder, months=3):
+    return finance.recent_financial_by_plant(_financial(_model(spark, folder)), months)
 
 
 def tariff_audit(spark, folder):
@@ -285,8 +299,8 @@ def delivery_margin_by_plant(spark, folder):
 
 
 # Maintenance
-def maintenance_status(spark, folder):
-    return maintenance.maintenance_status(_model(spark, folder).calendar, AS_OF_MAINTENANCE, 90)
+def maintenance_status(spark, folder, as_of=AS_OF_MAINTENANCE, soon_days=90):
+    return maintenance.maintenance_status(_model(spark, folder).calendar, as_of, soon_days)
 
 
 def maintenance_timeline(spark, folder):
@@ -294,15 +308,19 @@ def maintenance_timeline(spark, folder):
     return maintenance.maintenance_timeline(status)
 
 
-def maintenance_counts(spark, folder):
-    status = maintenance.maintenance_status(_model(spark, folder).calendar, AS_OF_MAINTENANCE, 90)
+def maintenance_counts(spark, folder, as_of=AS_OF_MAINTENANCE, soon_days=90):
+    status = maintenance.maintenance_status(_model(spark, folder).calendar, as_of, soon_days)
     return maintenance.maintenance_counts(status)
 
 
-def maintenance_conflicts(spark, folder):
+def maintenance_conflicts(spark, folder, gap_days=60):
     calendar = _model(spark, folder).calendar
     status = maintenance.maintenance_status(calendar, AS_OF_MAINTENANCE, 90)
-    return maintenance.maintenance_conflicts(maintenance.maintenance_timeline(status), calendar, 60)
+    return maintenance.maintenance_conflicts(maintenance.maintenance_timeline(status), calendar, gap_days)
+
+
+def shutdown_plan(spark, folder, as_of=AS_OF_MAINTENANCE, gap_days=60):
+    return maintenance.shutdown_plan(maintenance.maintenance_status(_model(spark, folder).calendar, as_of, 90), as_of, gap_days)
 
 
 def plant_outage_impact(spark, folder, as_of=AS_OF_MAINTENANCE):
@@ -315,6 +333,10 @@ def demand_surges(spark, folder, factor=1.5, days=28):
     return forecast.demand_surges(_model(spark, folder).consumption, factor, days)
 
 
+def demand_level_shifts(spark, folder, min_dates=28):
+    return tanks.demand_level_shifts(_model(spark, folder).consumption, min_dates)
+
+
 def daily_demand(spark, folder):
     return forecast.daily_demand(_model(spark, folder).demand)
 
@@ -323,9 +345,9 @@ def demand_trend(spark, folder):
     return forecast.demand_trend(forecast.daily_demand(_model(spark, folder).demand))
 
 
-def demand_forecast(spark, folder):
+def demand_forecast(spark, folder, horizon=548, band=0.1):
     demand = forecast.daily_demand(_model(spark, folder).demand)
-    return forecast.demand_forecast(demand, 548, 0.1)
+    return forecast.demand_forecast(demand, horizon, band)
 
 
 def _growth(m: SupplyModel) -> DataFrame:
@@ -376,6 +398,11 @@ def consumption_outliers_approx(spark, folder):
     return audit.consumption_outliers_approx(_model(spark, folder).consumption, 0.2)
 
 
+def telemetry_reconciliation(spark, folder):
+    m = _model(spark, folder)
+    return telemetry.telemetry_reconciliation(m.messages(), m.consumption)
+
+
 def telemetry_decode_errors(spark, folder):
     return telemetry.decode_errors(_model(spark, folder).messages())
 
@@ -450,6 +477,15 @@ def stream_consumption_totals(spark, folder):
                    "stream_consumption_totals")
 
 
+def stream_low_tank_alerts(spark, folder):
+    """Alerts from the consumption stream; the tank levels are stored first, so batches only look them up."""
+    levels = f"{fresh_folder(spark, 'tank_levels')}/snapshot"
+    _model(spark, folder).snapshot.write.parquet(levels)
+    snapshot = spark.read.parquet(levels)
+    return _replay(spark, folder, lambda messages: telemetry.low_tank_alerts(messages, snapshot), telemetry.LOW_TANK_ALERTS,
+                   "stream_low_tank_alerts")
+
+
 def run_telemetry_streams(spark, folder):
     """Run both window streams side by side until they stop; windows written per stream."""
     out = fresh_folder(spark, "telemetry")
