@@ -42,6 +42,8 @@ KEY_BITS = 16
 OPEN_PAIRS = 20
 #: Sets, and shingles, in a block of a component; they only affect speed and memory.
 BLOCK_SETS, BLOCK_SHINGLES = 128, 1 << 19
+#: Sets in a block when single pairs are compared; a row has two blocks of them at most.
+PAIR_BLOCK_SETS = 64
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -128,22 +130,32 @@ def _chosen(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _within(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
-    """The pairs (a, b) whose texts reach the threshold, by their whole shingle sets."""
+    """The pairs (a, b) whose texts reach the threshold, by their whole shingle sets.
+
+    Both sides are dealt into blocks, and the pairs between two blocks are compared together. A text that is in many
+    pairs then travels once for each block that it meets, not for each pair.
+    """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
-            for x, y in zip(word_hashes(batch["text_a"]), word_hashes(batch["text_b"]), strict=True):
-                x, y = shingle_set(x, words), shingle_set(y, words)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[keep, ["a", "b"]]
+            for ids, found, one, two in zip(*(batch[c] for c in ("ids", "texts", "a", "b")), strict=True):
+                sets = {doc: shingle_set(x, words) for doc, x in zip(ids, word_hashes(found), strict=True)}
+                for a, b in zip(one, two, strict=True):
+                    both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+                        keep.append((a, b))
+            yield pd.DataFrame(keep, columns=["a", "b"])
 
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    blocks = F.lit(wanted.count() // PAIR_BLOCK_SETS + 1)
     chosen = stored(_chosen(texts, wanted), "compared-texts")  # takes less room than a checkpoint
-    return (pairs.join(chosen.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(chosen.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long"))
+    placed = pairs.select("a", "b", F.pmod(F.xxhash64("a"), blocks).alias("x"), F.pmod(F.xxhash64("b"), blocks).alias("y"))
+    members = (placed.select("x", "y", F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(chosen, "doc_id")
+               .groupBy("x", "y").agg(F.collect_list(F.struct("doc_id", "text")).alias("m")))
+    return (placed.groupBy("x", "y").agg(F.collect_list(F.struct("a", "b")).alias("p")).join(members, ["x", "y"])
+            .select(F.col("m.doc_id").alias("ids"), F.col("m.text").alias("texts"), F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+            .mapInPandas(compare, "a long, b long"))
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
