@@ -7,16 +7,18 @@ import re
 from typing import NamedTuple
 
 #: Elements whose content is never page text.
-_HIDDEN = "script|style|noscript|template|textarea|select|button|iframe|svg|math|object|canvas|title|audio|video"
+_HIDDEN = "script|style|noscript|template|textarea|select|button|iframe|svg|annotation-xml|annotation|object|canvas|title|audio|video"
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</(?P=hidden)\s*>|\Z)"""
+    rf"""<!--.*?(?:-->|\Z)|<svg\b(?:"[^"]*"|'[^']*'|[^'">])*/>|<(?P<hidden>{_HIDDEN})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</(?P=hidden)\s*>|\Z)"""
     r"""|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)""",
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(class|id|role|aria-label|hidden|style)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements that don't start a new block of text.
 _INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter
-nobr output picture progress q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split())
+nobr output picture progress q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr
+math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle
+msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening element of the same group ends when their own end is left out.
 _ENDS = {"p": {"p"}, "li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "tr": {"p", "td", "th", "tr"},
@@ -32,6 +34,11 @@ menu menubar modal nav navbar navigation newsletter notice notices notification
 promotion promoted recommended related replies reply respond search share sharing sidebar signup skip social sponsor
 sponsored subscribe subscription taboola toolbar topbar widget""".split())
 _HEADER_WORDS = frozenset(("header", "head", "top"))
+#: Words that only say where or in what shape such an element stands. A name with any other word is about something
+#: else: "has-sidebar" and "menu-closed" describe a whole page, "category-social-media" an article's subject.
+_PLACE_WORDS = frozenset("""area article bar block bottom box button buttons container desktop entry fixed footer global group
+icons inner item items left link links list main mobile outer page panel post posts primary right secondary section site sticky
+text top wrap wrapper""".split())
 
 
 class Block(NamedTuple):
@@ -56,21 +63,29 @@ class _Element(NamedTuple):
     article: bool
 
 
+def _named(names: list[list[str]], words: frozenset[str]) -> bool:
+    """Whether one of the names consists of the given words, and of words for places at most."""
+    return any(not words.isdisjoint(x) and (words | _PLACE_WORDS).issuperset(x) for x in names)
+
+
 def _opened(name: str, attributes: str, outer: _Element) -> _Element:
-    words: set[str] = set()
+    names: list[list[str]] = []
     label, hidden = "", False
     for key, *values in _NAMES.findall(attributes) if "=" in attributes or "hidden" in attributes else ():
         value, key = "".join(values).lower(), key.lower()
         if key == "style":
             hidden |= "display:none" in value.replace(" ", "")
         elif key in ("class", "id", "role"):
-            words.update(re.split(r"[^a-z]+", value))
+            names += [re.findall("[a-z]+", x) for x in value.split()]
             if key == "class":
                 label = "." + re.sub(r"\d+", "0", ".".join(value.split()))
-    article = outer.article or name in ("article", "main") or "main" in words and name != "body"
-    framed = outer.framed or hidden or name in _FRAME or name != "body" and bool(words & _FRAME_WORDS)
-    if not outer.article and name != "body":
-        framed |= name == "header" or bool(words & _HEADER_WORDS)
+    whole_page = name in ("html", "body")
+    main = not whole_page and (name == "main" or ["main"] in names)
+    article = outer.article or name == "article" or main
+    framed = hidden or not whole_page and (name in _FRAME or _named(names, _FRAME_WORDS))
+    if not outer.article and not whole_page:
+        framed |= name == "header" or _named(names, _HEADER_WORDS)
+    framed |= outer.framed and name != "main"  # what holds the page's main part is no menu, whatever its name
     return _Element(name, f"{outer.path}/{name}{label}", framed, article and not framed)
 
 

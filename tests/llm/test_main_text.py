@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from loxlake.llm.main_text import deduce_templates, extract_main_text, main_text
 
 
@@ -74,3 +76,20 @@ def test_shared_passages_stay_in_articles_and_odd_rows(spark):
     got = sorted((r.page_id, r.text) for r in extract_main_text(pages).collect())
     assert got == [(i, f"{i}\nSame licence for all.\nText {i}") for i in range(10)] + [(10, ""), (11, ""), (12, "Hi"), (12, "Hi")]
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("page", [
+    '<article class="post category-social-media"><p>Body text.</p></article>',
+    '<html class="js menu-closed"><body><p>Body text.</p></body></html>',
+    '<div class="site has-sidebar"><main><p>Body text.</p></main><div class="sidebar-left">Other</div></div>',
+    '<div class="sidebar"><main><p>Body text.</p></main></div>',
+    '<body class="search"><svg class="i"/><p>Body text.</p><svg><text>no</text></svg></body>',
+    '<div class="site-nav">Home</div><div id="cookie-banner">We use cookies</div><article>Body text.</article>',
+])
+def test_names_about_the_page_or_subject_drop_nothing(page):
+    assert main_text(page, None) == "Body text."
+
+
+def test_formulas_stay_in_their_sentence():
+    page = "<p>So <math><semantics><mi>E</mi><mo>=</mo><mi>m</mi><annotation>tex</annotation></semantics></math> holds.</p>"
+    assert main_text(page, None) == "So E=m holds."
