@@ -65,5 +65,6 @@ def test_rejected_rows_keep_their_text_and_load(spark, scratch):
         ("production", "date", " 31/02/2024 10:00", " norte ", None, None, None, "1", *load),
         *[("deliveries", "refill_tons", "01/01/2024 10:00", None, "T", "A", None, "n/a", *load)] * 2,
         ("consumption", "date", "", "P", None, "A", "H", "", *load)], key=str)
-    for name in ("production", "deliveries", "consumption"):
-        assert {r._batch_id for r in spark.read.parquet(f"{scratch}/silver/{name}").collect()} <= {"b7"}
+    kept = {name: [r[0] for r in spark.read.schema("_batch_id string").parquet(f"{scratch}/silver/{name}").collect()]
+            for name in ("production", "deliveries", "consumption")}
+    assert kept == {"production": ["b7"], "deliveries": [], "consumption": []}
