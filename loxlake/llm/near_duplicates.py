@@ -9,10 +9,11 @@ shingles in any fixed order. Pivots then work inside these regions, where docume
 1. Count shingles over the whole corpus in a table of fixed size; it only sets the order.
 2. Each distinct shingle set enters the regions of its first, rarest shingles, as many as
    the threshold requires, with the largest partner size that each still allows.
-3. In each region one member is the pivot; each of the others is compared with the first pivot of its regions.
+3. In each region the most central member is the pivot: the one whose rare shingles are most frequent, so that it has
+   the fewest of its own. Each of the others is compared with the most central pivot of its regions.
 4. Members in the pivot's component are settled. Only pairs with a member outside it are
    compared, and only within the windows that the sizes and places allow; while pivots still
-   link documents and many pairs are open, other pivots come first.
+   link documents and many pairs are open, members outside are pivots first.
 5. Linked sets are joined into components; equal sets belong together from the start.
 6. Where every document's number of links is wanted, all sets of a component are compared with each other,
    as no link leaves a component. Large components are cut into blocks, and each pair of blocks is one row.
@@ -77,7 +78,7 @@ def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _outline(texts: DataFrame, counts, percent: int, words: int) -> DataFrame:
-    """Per document: number of shingles, key of its set, and the shingles that open regions."""
+    """Per document: number of shingles, key of its set, the shingles that open regions, and how frequent these are."""
     def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()  # sets of this partition: copies need not open regions again
         frequency = counts.value
@@ -87,15 +88,17 @@ def _outline(texts: DataFrame, counts, percent: int, words: int) -> DataFrame:
                 shingles = shingle_set(hashes, words)
                 n = len(shingles)
                 key = int((mix(shingles + np.uint64(n)).sum() if n else np.uint64(0)).astype(np.int64))
-                first = None
+                first, central = None, 0.0
                 if n and key not in seen and not pd.isna(doc):
                     seen.add(key)
                     order = np.lexsort((shingles, frequency[_slots(shingles)]))
-                    first = (shingles[order[:n - -(-percent * n // 100) + 1]] >> np.uint64(KEY_BITS)).astype(np.int64)
-                rows.append((doc, n, key, first))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "first"])
+                    rare = shingles[order[:n - -(-percent * n // 100) + 1]]
+                    first = (rare >> np.uint64(KEY_BITS)).astype(np.int64)
+                    central = float(frequency[_slots(rare)].mean())
+                rows.append((doc, n, key, first, central))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "first", "central"])
 
-    return texts.mapInPandas(outline, "doc_id long, n_shingles long, set_key long, first array<long>")
+    return texts.mapInPandas(outline, "doc_id long, n_shingles long, set_key long, first array<long>, central double")
 
 
 def _maybe_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
@@ -161,13 +164,14 @@ def _within(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> Dat
 def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     """Pairs of one region and different components that sizes and places don't rule out.
 
-    ``left`` rows are the smaller member of a pair (by size, then node).
+    ``left`` rows are the smaller member of a pair (by size, then node). Returns both nodes, ``a`` and ``b``, and how
+    central each is.
     """
-    other = right.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "reach", "component")))
+    other = right.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "reach", "component", "central")))
     fits = (F.struct("n", "node") < F.struct("n_b", "node_b")) & (F.col("n_b") <= F.col("reach")) & (
         F.col("n") <= F.col("reach_b")) & (F.col("component") != F.col("component_b")) & (
         100 * F.col("n") >= percent * F.col("n_b"))
-    return left.join(other, "shingle").where(fits).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    return left.join(other, "shingle").where(fits).select(F.col("node").alias("a"), F.col("node_b").alias("b"), "central", "central_b")
 
 
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -192,27 +196,30 @@ def _components(texts: DataFrame, percent: int, words: int) -> tuple[DataFrame,
     reach = F.floor(((100 + percent) * (F.col("n") - F.col("place")) - percent * F.col("n")) / percent).cast("int")
     place = _maybe_in(place.select("shingle", "doc_id", "n", reach.alias("reach")), "shingle", regions)
     small = F.col("reach") >= F.col("n")
-    same = first.join(nodes.drop("copies"), ["set_key", "n_shingles"]).select("doc_id", "node").distinct()
+    same = first.join(nodes.drop("copies"), ["set_key", "n_shingles"]).select("doc_id", "node", "central").distinct()
     members = (place.join(regions, "shingle").join(same, "doc_id")
-               .select("shingle", "node", "n", "reach", F.col("node").alias("component")).distinct().checkpoint())
+               .select("shingle", "node", "n", "reach", "central", F.col("node").alias("component")).distinct().checkpoint())
+
+    def most_central(rows: DataFrame) -> DataFrame:
+        place = F.struct("central", "node", "n", "reach", "component")
+        return rows.where(small).groupBy("shingle").agg(F.max(place).alias("pivot")).select("shingle", "pivot.*")
+
+    pivots = most_central(members).checkpoint()
+    centres = pivots.select("shingle", F.col("node").alias("centre"))
+    used = pivots.select("node")
 
     links = spark.createDataFrame([], "a long, b long")
-    linked, turn = 0, 0
+    linked = 0
     while True:
-        chance = F.xxhash64("node", F.lit(turn))
-        pivots = (members.where(small).groupBy("shingle").agg(F.min(F.struct(chance, "node", "n", "reach", "component"))
-                                                              .alias("pivot")).select("shingle", "pivot.*"))
-        pivots = pivots.select("shingle", "node", "n", "reach", "component")
-        near = (_pairs(pivots, members, percent).toDF("pivot", "member")
-                .unionByName(_pairs(members.where(small), pivots, percent).toDF("member", "pivot"))
-                .groupBy("member").agg(F.min(F.struct(F.xxhash64("pivot", F.lit(turn)), "pivot")).alias("first"))
+        near = (_pairs(pivots, members, percent).select(F.col("a").alias("pivot"), F.col("b").alias("member"), "central")
+                .union(_pairs(members.where(small), pivots, percent).select("b", "a", "central_b"))
+                .groupBy("member").agg(F.max(F.struct("central", "pivot")).alias("first"))
                 .select(F.col("member").alias("a"), F.col("first.pivot").alias("b")))
         links = links.unionByName(_within(near, texts, percent, words)).checkpoint()
         members = _labelled(members, links).checkpoint()
-        main = members.join(pivots.select("shingle", F.col("node").alias("pivot")), "shingle")
-        main = main.where("node = pivot").select("shingle", F.col("component").alias("main")).distinct()
+        main = members.join(centres, "shingle").where("node = centre").select("shingle", F.col("component").alias("main"))
         outside = members.join(main, "shingle").where("component <> main").drop("main").checkpoint()
-        now, turn = links.count(), turn + 1
+        now = links.count()
         # each pair needs a member that can be the smaller one
         sizes = members.groupBy("shingle").agg(F.count("*").alias("all"), F.count_if(small).alias("smaller"))
         work = F.col("open_smaller").cast("double") * F.col("all") + F.col("open").cast("double") * F.col("smaller")
@@ -221,8 +228,10 @@ def _components(texts: DataFrame, percent: int, words: int) -> tuple[DataFrame,
         if 10 * (now - linked) < now or not now or open_pairs <= OPEN_PAIRS * members.count():
             break
         linked = now
+        pivots = most_central(outside.join(used, "node", "left_anti")).checkpoint()
+        used = used.unionByName(pivots.select("node"))
     rest = (_pairs(outside.where(small), members, percent)
-            .unionByName(_pairs(members.where(small), outside, percent)).distinct())
+            .unionByName(_pairs(members.where(small), outside, percent)).select("a", "b").distinct())
     links = links.unionByName(_within(rest, texts, percent, words))
     found = connected_components(links)
 
