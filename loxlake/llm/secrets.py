@@ -10,7 +10,9 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -99,8 +101,10 @@ def secret_spans(text: str, model: np.ndarray, threshold: float) -> list[tuple[s
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     taken = sorted((start, end) for _, start, end in found)
+    starts, furthest = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     for m in _TOKEN.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, end in taken) and randomness(m[0], model) > threshold:
+        before = bisect_left(starts, m.end())  # findings that start before the token ends
+        if not (before and furthest[before - 1] > m.start()) and randomness(m[0], model) > threshold:
             found.append(("random", *m.span()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

@@ -1,8 +1,10 @@
 """All credentials in these tests are made up."""
 
 import random
+import re
+import time
 
-from loxlake.llm.secrets import find_secrets, randomness, redact_secrets, sample_strings, train_random_string_model
+from loxlake.llm.secrets import find_secrets, randomness, redact_secrets, sample_strings, secret_spans, train_random_string_model
 
 
 def _spans(spark, *texts):
@@ -37,3 +39,32 @@ def test_redaction_keeps_other_text_and_columns(spark):
     assert [tuple(r) for r in redact_secrets(rows).orderBy("doc_id").collect()] == [
         (1, 'a [secret]" b', 3), (2, None, 4), (3, "plain", 5)]
     assert find_secrets(rows.limit(0)).collect() == []
+
+
+def test_random_tokens_equal_a_comparison_with_every_finding():
+    model, rng = train_random_string_model(), random.Random(5)
+    pieces = ["password=", "AKIA", "token: ", " ", "\n", "é", "=", "/", "0123456789abcdef", "Zq3vT9xLk2Pw8RmYb5Nc7JdH4", "QWERTY12345678", "word"]
+    beside = 0
+    for _ in range(500):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 30)))
+        found = secret_spans(text, model, 15.0)
+        fixed = [x for x in found if x[0] != "random"]
+        wanted = [("random", *m.span()) for m in re.finditer("[A-Za-z0-9+/_=-]{20,}", text)
+                  if randomness(m[0], model) > 15 and all(m.end() <= start or end <= m.start() for _, start, end in fixed)]
+        assert [x for x in found if x[0] == "random"] == wanted
+        beside += bool(fixed and wanted)
+    assert beside > 20
+
+
+def test_time_grows_with_the_number_of_findings():
+    model, rng = train_random_string_model(), random.Random(6)
+    text = " ".join("secret=" + "".join(rng.choices("ghijkmXYZ0123456789", k=24)) for _ in range(40_000))
+    start = time.process_time()
+    assert len(secret_spans(text, model, 15.0)) == 40_000
+    assert time.process_time() - start < 10  # comparing each token with every finding takes minutes
+
+
+def test_repeated_rows_stay(spark):
+    value = "password=abcdefgh1234"
+    rows = spark.createDataFrame([(1, value), (1, value), (None, value)], "doc_id long, text string")
+    assert sorted(str(r.doc_id) for r in find_secrets(rows).collect() if len(r.spans) == 1) == ["1", "1", "None"]
