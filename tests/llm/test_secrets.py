@@ -58,7 +58,7 @@ def test_random_tokens_equal_a_comparison_with_every_finding():
 
 def test_time_grows_with_the_number_of_findings():
     model, rng = train_random_string_model(), random.Random(6)
-    text = " ".join("secret=" + "".join(rng.choices("ghijkmXYZ0123456789", k=24)) for _ in range(40_000))
+    text = " ".join("secret=" + "".join(rng.choices("ghijkmnpqrXYZ", k=24)) for _ in range(40_000))
     start = time.process_time()
     assert len(secret_spans(text, model, 15.0)) == 40_000
     assert time.process_time() - start < 10  # comparing each token with every finding takes minutes
