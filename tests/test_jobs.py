@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from loxlake.plans import jobs
 from loxlake.plans.model import SupplyModel
+from loxlake.session import use_job_settings
 from loxlake.sources.feeds import read_feeds
+from loxlake.sources.tables import write_table
 from tests.conftest import data_dir
 
 
@@ -68,3 +70,11 @@ def test_rejected_rows_keep_their_text_and_load(spark, scratch):
     kept = {name: [r[0] for r in spark.read.schema("_batch_id string").parquet(f"{scratch}/silver/{name}").collect()]
             for name in ("production", "deliveries", "consumption")}
     assert kept == {"production": ["b7"], "deliveries": [], "consumption": []}
+
+
+def test_rows_of_one_city_are_written_by_several_tasks(spark, scratch):
+    use_job_settings(spark)
+    rows = spark.range(0, 1_500_000, 1, 8).select(F.lit("Olalal").alias("hospital_city"), F.xxhash64("id").cast("string").alias("text"))
+    write_table(rows, f"{scratch}/table", ["hospital_city"])
+    files = spark.read.parquet(f"{scratch}/table").inputFiles()
+    assert len(files) >= 3
