@@ -71,3 +71,8 @@ def test_feed_scans_read_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<date:string,plant:string,production_tons:string" not in plan
     plan = df_plan = reports.tariff_audit(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert "over_delivery" not in df_plan and plan
+
+
+def test_quality_summary_parses_readings_once(spark, folder):
+    plan = _plan(reports.data_quality_summary(spark, folder))
+    assert plan.count("consumption_feed.parquet]") == 1  # for the rejected rows; the other checks read the stored table
