@@ -41,3 +41,10 @@ def test_names(spark):
 
 def test_truck_names_keep_case(spark):
     assert _one(spark, strip_blanks, ["\t Olal 00000 ", "olal  00001"]) == ["Olal 00000", "olal  00001"]
+
+
+def test_plain_dates_and_even_names_are_read_like_others(spark):
+    dates = _one(spark, day_first_timestamp, ["1/2/2024", "1/2/2024\n", " 1/2/2024", "31/2/2024", "1/2/2024 0:00"])
+    day = dt.datetime(2024, 2, 1)
+    assert dates == [day, day, day, None, day]
+    assert _one(spark, clean_name, ["gómez-ulla B", " gómez-ulla B ", "gómez-ulla\tB", "gómez-ulla  B\n", " ", None]) == ["Gómez-ulla B"] * 4 + ["", None]
