@@ -78,3 +78,19 @@ def test_rows_of_one_city_are_written_by_several_tasks(spark, scratch):
     write_table(rows, f"{scratch}/table", ["hospital_city"])
     files = spark.read.parquet(f"{scratch}/table").inputFiles()
     assert len(files) >= 3
+
+
+def test_rows_of_one_city_from_one_task_are_written_by_several(spark, scratch):
+    use_job_settings(spark)
+    rows = spark.range(0, 1_500_000, 1, 1).select(F.lit("Olalal").alias("hospital_city"), F.xxhash64("id").cast("string").alias("text"))
+    write_table(rows, f"{scratch}/table", ["hospital_city"])
+    stored = spark.read.parquet(f"{scratch}/table")
+    assert len(stored.inputFiles()) >= 3
+    assert stored.columns == ["hospital_city", "text", "hospital_city_part"]
+    assert stored.select("text").distinct().count() == stored.count() == 1_500_000
+
+
+def test_landed_files_hold_a_bounded_number_of_rows(spark, scratch):
+    write_table(spark.range(0, 2_500_000, 1, 1).select(F.lit("01/01/2024").alias("date")), f"{scratch}/table")
+    sizes = spark.read.parquet(f"{scratch}/table").groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [500_000, 1_000_000, 1_000_000]
