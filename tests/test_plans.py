@@ -4,9 +4,13 @@ bounded broadcasts, and parsing reached through a single projection."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from loxlake.operators import risk
 from loxlake.plans import reports
+from loxlake.plans.model import SupplyModel
 from tests.conftest import data_dir
+from tests.helpers import raw_feeds
 
 STREAMS_AND_JOBS = {"ingest_bronze_feeds", "build_silver_layer", "build_gold_layer", "refresh_lakehouse",
                     "stream_production_totals", "stream_consumption_totals", "run_telemetry_streams"}
@@ -76,3 +80,20 @@ def test_feed_scans_read_only_needed_columns(spark, folder):
 def test_quality_summary_parses_readings_once(spark, folder):
     plan = _plan(reports.data_quality_summary(spark, folder))
     assert plan.count("consumption_feed.parquet]") == 1  # for the rejected rows; the other checks read the stored table
+
+
+def test_ledger_rows_without_a_hospital_name_are_spread(spark):
+    days = spark.range(4000).select(
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 100).cast("int")).alias("date"), F.lit("P").alias("plant"),
+        F.concat(F.lit("C"), F.floor(F.col("id") / 100)).alias("hospital_city"), F.lit(None).cast("string").alias("hospital_name"),
+        F.lit(1).cast("decimal(28,6)").alias("daily_consumption_tons"))
+    empty = SupplyModel(spark, raw_feeds(spark))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ledger = risk.tank_ledger(days, empty.deliveries, empty.dim_hospital)
+        sizes = ledger.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("net_change").alias("net"), F.count("estimated_storage").alias("levels"))
+        tasks = sizes.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(t["n"] for t in tasks) == 4000 and sum(t["net"] for t in tasks) == -4000
+    assert max(t["n"] for t in tasks) < 2000 and not any(t["levels"] for t in tasks)
